@@ -64,4 +64,7 @@ def top_users_with_titles(events: DataFrame, k: int = 20, unique_seq: bool = Fal
     rows = rows if unique_seq else one_per_seq(rows)
     top = top_k_by_count(user_page_counts(rows, unique_seq=True), k)
     winners = rows.join(F.broadcast(top.select("user_id")), "user_id", "left_semi")
-    return top.join(_title_lists(winners), "user_id").select("user_id", "user_name", "page_titles", "page_count")
+    ranked = top.join(_title_lists(winners), "user_id")
+    return ranked.orderBy(F.col("page_count").desc(), F.col("user_id").asc()).select(
+        "user_id", "user_name", "page_titles", "page_count"
+    )

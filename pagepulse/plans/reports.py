@@ -54,7 +54,7 @@ def top_users(
     """The ``k`` busiest users in ``[H - hours - lag, H - lag]``, with their titles."""
     start, end = report_bounds(as_of, hours, lag_hours)
     ranked = top_users_with_titles(filter_time_range(events, start, end), k, unique_seq)
-    return ranked.select(
+    return ranked.orderBy(F.col("page_count").desc(), "user_id").select(
         "user_id",
         "user_name",
         ts_lit(start).alias("time_start"),
