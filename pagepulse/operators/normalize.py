@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +13,35 @@ from pagepulse.operators.validate import one_per_seq
 from pagepulse.schemas import FLAT_EVENT_PARSE_SCHEMA, RAW_DOCUMENT_PARSE_SCHEMA, SEQ_EVENT_COLUMNS
 
 
+_observation_ids = itertools.count()
+
+
+def _parse_records(raw: DataFrame, keep: list[Column], text: Column, schema) -> DataFrame:
+    """Parse each record once, with record counts observed for monitoring.
+
+    The observed-metrics node also keeps later filters on parsed fields above
+    the parse, so each payload is parsed once rather than once per predicate.
+    """
+    parsed = raw.select(*keep, parse_json_object(text, schema).alias("doc"))
+    return parsed.observe(
+        f"parsed_records_{next(_observation_ids)}",
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("doc").isNull()).alias("not_objects"),
+    )
+
+
 def decode_payload(raw: DataFrame, column: str = "value") -> DataFrame:
     """Replace the binary payload with its UTF-8 text, unchanged."""
     return raw.withColumn(column, F.col(column).cast("string"))
 
 
-def normalize_columns(text: Column) -> list[Column]:
-    """The seven event columns of a nested page-creation document.
+def normalize_columns(doc: Column) -> list[Column]:
+    """The seven event columns of a parsed page-creation document.
 
     Fields are read by exact-case path; a missing field, JSON null or a value
     of the wrong JSON type nulls that field only, and text that is not a JSON
     object nulls all of them. ``user_id`` defaults to 0.
     """
-    doc = parse_json_object(text, RAW_DOCUMENT_PARSE_SCHEMA)
     return [
         parse_event_time(json_string(doc["meta"]["dt"])).alias("event_time"),
         json_string(doc["meta"]["domain"]).alias("domain"),
@@ -42,7 +60,9 @@ def normalize_events(raw: DataFrame, text_column: str = "value", keep: tuple[str
     The payload may be binary or text.
     """
     text = F.col(text_column).cast("string")
-    return raw.select(*[F.col(c) for c in keep], *normalize_columns(text))
+    # The fields are then cheap struct accesses of the parsed document.
+    parsed = _parse_records(raw, [F.col(c) for c in keep], text, RAW_DOCUMENT_PARSE_SCHEMA)
+    return parsed.select(*[F.col(c) for c in keep], *normalize_columns(F.col("doc")))
 
 
 def normalize_records(raw: DataFrame) -> DataFrame:
@@ -52,14 +72,13 @@ def normalize_records(raw: DataFrame) -> DataFrame:
 
 def event_time_texts(raw: DataFrame) -> DataFrame:
     """``seq, dt_text, event_time`` for records whose ``meta.dt`` is a JSON string."""
-    doc = parse_json_object(F.col("value").cast("string"), RAW_DOCUMENT_PARSE_SCHEMA)
-    rows = raw.select("seq", json_string(doc["meta"]["dt"]).alias("dt_text")).where(F.col("dt_text").isNotNull())
+    parsed = _parse_records(raw, [F.col("seq")], F.col("value").cast("string"), RAW_DOCUMENT_PARSE_SCHEMA)
+    rows = parsed.select("seq", json_string(F.col("doc")["meta"]["dt"]).alias("dt_text")).where(F.col("dt_text").isNotNull())
     return one_per_seq(rows).withColumn("event_time", parse_event_time("dt_text"))
 
 
-def flat_event_columns(text: Column) -> list[Column]:
-    """The seven event columns of a flat event document from the event topic."""
-    doc = parse_json_object(text, FLAT_EVENT_PARSE_SCHEMA)
+def flat_event_columns(doc: Column) -> list[Column]:
+    """The seven event columns of a parsed flat event document."""
     return [
         parse_event_time(json_string(doc["event_time"])).alias("event_time"),
         json_string(doc["domain"]).alias("domain"),
@@ -77,7 +96,8 @@ def read_event_values(records: DataFrame, default_user_id: bool = False) -> Data
     With ``default_user_id`` an absent ``user_id`` becomes 0, as the consumer
     stores it.
     """
-    cols = flat_event_columns(F.col("value").cast("string"))
+    parsed = _parse_records(records, [F.col("seq")], F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA)
+    cols = flat_event_columns(F.col("doc"))
     if default_user_id:
         cols[3] = F.coalesce(cols[3], F.lit(0).cast("long")).alias("user_id")
-    return records.select("seq", *cols)
+    return parsed.select("seq", *cols)
