@@ -5,10 +5,12 @@ largest event time among events that arrived before it, minus the delay. An
 event is late when its hour ended at or before that watermark.
 
 The running maximum is computed without moving all rows through one task:
-``seq`` is cut into contiguous ranges; each range gets a running maximum with a
-window partitioned by range, and the maxima of all earlier ranges are added
-from a per-range summary. The summary has one row per range and its size is
-fixed by ``ranges``, so broadcasting it is bounded.
+``seq`` is cut into contiguous ranges of about ``rows_per_range`` events; each
+range gets a running maximum with a window partitioned by range, and the
+maxima of all earlier ranges are added from a per-range summary. The summary
+has one row per range, at most ``max_ranges`` rows of two columns, so
+broadcasting it is bounded; the window tasks stay near ``rows_per_range`` rows
+as the input grows, until ``max_ranges`` is reached.
 """
 
 from __future__ import annotations
@@ -19,15 +21,22 @@ from pyspark.sql import functions as F
 from pagepulse.functions.time import MICROS_PER_HOUR, hour_floor
 from pagepulse.operators.validate import one_per_seq
 
-DEFAULT_RANGES = 4096
+ROWS_PER_RANGE = 2_000_000
+MAX_RANGES = 1_000_000
 
 
-def late_events(events: DataFrame, delay_minutes: int = 10, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def late_events(
+    events: DataFrame,
+    delay_minutes: int = 10,
+    rows_per_range: int = ROWS_PER_RANGE,
+    max_ranges: int = MAX_RANGES,
+) -> DataFrame:
     """``seq, event_time, domain, user_is_bot, watermark`` of each late event."""
     rows = one_per_seq(events.select("seq", "event_time", "domain", "user_is_bot"))
-    bounds = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"))
-    lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
-    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / F.lit(ranges)), F.lit(1))
+    bounds = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"))
+    lo, hi, n = (bounds.select(c).scalar() for c in ("lo", "hi", "n"))
+    ranges = F.least(F.greatest(F.ceil(n / F.lit(rows_per_range)), F.lit(1)), F.lit(max_ranges))
+    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / ranges), F.lit(1))
     ranged = rows.withColumn("seq_range", F.floor((F.col("seq") - lo) / width).cast("int"))
 
     # Largest event time over all earlier ranges: one row per range.

@@ -51,11 +51,13 @@ def split_invalid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
 def one_per_seq(df: DataFrame) -> DataFrame:
     """One row per message: drop replayed copies.
 
-    Rows that share a ``seq`` are byte-for-byte copies of one message, so a
-    DISTINCT over the projected columns (which include ``seq``) keeps exactly
-    one of them. Project first: the shuffle then carries only the columns the
-    caller needs, and grouping on plain columns keeps a hash aggregate.
+    Rows that share a ``seq`` are copies of one message, so a DISTINCT over the
+    projected columns (which include ``seq``) keeps exactly one of them.
+    Callers project first, so the shuffle carries only the columns they need.
+    The shuffle is hashed on ``seq`` alone: it spreads evenly whatever the
+    skew of domains or users, and copies are rare, so there is no map-side
+    de-duplication to gain; the DISTINCT then runs within each partition.
     """
     if "seq" not in df.columns:
         raise ValueError("one_per_seq needs the seq column")
-    return df.distinct()
+    return df.repartition("seq").distinct()

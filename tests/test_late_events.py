@@ -24,8 +24,8 @@ def brute_force(rows, delay=dt.timedelta(minutes=10)):
 def test_late_events_match_brute_force(spark, odd):
     ev = runs.events(spark, odd).select("seq", "event_time", "domain", "user_is_bot")
     expected = brute_force([tuple(r) for r in ev.collect()])
-    for ranges in (1, 7, 4096):
-        got = sorted(tuple(r) for r in late_events(ev, ranges=ranges).collect())
+    for rows_per_range in (1, 50, 10**9):
+        got = sorted(tuple(r) for r in late_events(ev, rows_per_range=rows_per_range).collect())
         assert got == expected
     assert expected
 
