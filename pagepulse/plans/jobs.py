@@ -13,8 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.time import utc_date
-from pagepulse.operators import keyed
+from pagepulse.functions.time import hour_floor, utc_date
+from pagepulse.operators import keyed, lateness, rollup
 from pagepulse.operators.validate import valid_events
 from pagepulse.plans.runs import page_creations
 from pagepulse.session import work_dir
@@ -43,14 +43,19 @@ def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
 
     ``domain`` is sorted by (domain, time) and ``hour`` is partitioned by UTC
     date and sorted by (time, domain), so Parquet min/max statistics skip row
-    groups on range reads.
+    groups on range reads. ``hour`` and ``domains`` hold the same keys as the
+    timeline, so they are derived from the timeline just written instead of
+    aggregating the events again.
     """
-    write_batch(keyed.domain_timeline(valid), os.path.join(root, "domain"), batch_id, sort_by=["domain", "time"])
-    index = keyed.time_index(valid).withColumn("time_date", utc_date("time"))
+    spark = valid.sparkSession
+    timeline_dir = os.path.join(root, "domain")
+    write_batch(keyed.domain_timeline(valid), timeline_dir, batch_id, sort_by=["domain", "time"])
+    timeline = spark.read.parquet(os.path.join(timeline_dir, f"batch_id={batch_id}"))
+    index = timeline.select("time", "domain", "page_id", "user_is_bot", "seq").withColumn("time_date", utc_date("time"))
     write_batch(index, os.path.join(root, "hour"), batch_id, ["time_date"], ["time", "domain"])
+    write_batch(keyed.distinct_domains(timeline), os.path.join(root, "domains"), batch_id)
     write_batch(keyed.latest_per_user(valid), os.path.join(root, "users"), batch_id)
     write_batch(keyed.page_catalog(valid), os.path.join(root, "page_by_id"), batch_id, sort_by=["domain", "page_id"])
-    write_batch(keyed.distinct_domains(valid), os.path.join(root, "domains"), batch_id)
 
 
 def write_keyed_tables(events: DataFrame, root: str, batch_id: int = 0) -> None:
@@ -85,3 +90,33 @@ def run_write_keyed_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "keyed_tables")
     write_keyed_tables(page_creations(spark, tables_dir), root)
     return keyed_table_counts(spark, root)
+
+
+def reconcile_hours(stats: DataFrame, events: DataFrame, hours: DataFrame, date_column: str | None = None) -> DataFrame:
+    """The stats table with the rows of ``hours`` recomputed from all their events.
+
+    ``hours`` has a ``time_start`` column. It holds at most one row per hour of
+    the calendar, so it is broadcast. When the events are partitioned by UTC
+    date, pass ``date_column`` and the join also prunes their partitions.
+    """
+    hours = hours.select("time_start").distinct()
+    kept = stats.join(F.broadcast(hours), "time_start", "left_anti")
+    keys = hours.withColumn("hour_date", utc_date("time_start"))
+    tagged = events.withColumn("time_start", hour_floor("event_time"))
+    if date_column:
+        cond = (tagged[date_column] == keys["hour_date"]) & (tagged["time_start"] == keys["time_start"])
+        touched = tagged.join(F.broadcast(keys), cond, "left_semi")
+    else:
+        touched = tagged.join(F.broadcast(keys.select("time_start")), "time_start", "left_semi")
+    recomputed = rollup.hourly_domain_stats(touched.drop("time_start"))
+    return kept.unionByName(recomputed)
+
+
+def reconcile_late_stats(stats: DataFrame, events: DataFrame, delay_minutes: int = 10, date_column: str | None = None) -> DataFrame:
+    """Correct a streamed stats table for the events its watermark dropped.
+
+    Only the closed hours that hold late events are recomputed; the others
+    keep the rows the stream wrote.
+    """
+    late_hours = lateness.late_events(events, delay_minutes).select(hour_floor("event_time").alias("time_start"))
+    return reconcile_hours(stats, events, late_hours, date_column)

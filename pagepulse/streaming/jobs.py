@@ -18,12 +18,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.time import add_hours, hour_floor, utc_date
 from pagepulse.operators import keyed
+from pagepulse.operators.frames import land_feed_frames
 from pagepulse.operators.normalize import normalize_events, read_event_values
 from pagepulse.operators.rollup import stats_from_counts
 from pagepulse.operators.validate import one_per_seq, split_invalid, valid_events
 from pagepulse.plans.jobs import KEYED_TABLES, read_keyed_table, write_batch, write_keyed_batch
 from pagepulse.streaming.sinks import start_file_sink, topic_records
-from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_topic_stream
+from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_frame_stream, read_topic_stream
 
 # How far behind the newest record (in seq units) a replayed copy may arrive
 # and still be recognised from state.
@@ -62,6 +63,22 @@ def start_topic_sink(records: DataFrame, sink: KafkaTopic | str, checkpoint: str
     return start_file_sink(records, sink, checkpoint, trigger_once)
 
 
+# Producer -------------------------------------------------------------------
+
+
+def start_producer(
+    spark: SparkSession,
+    frames: ParquetFolder,
+    sink: KafkaTopic | str,
+    checkpoint: str,
+    trigger_once: bool = True,
+) -> StreamingQuery:
+    """Land the bodies of JSON message frames on the raw topic, unkeyed."""
+    landed = land_feed_frames(read_frame_stream(spark, frames))
+    records = landed.select("seq", F.lit(None).cast("binary").alias("key"), F.col("value"))
+    return start_topic_sink(records, sink, checkpoint, trigger_once)
+
+
 # Normaliser ------------------------------------------------------------------
 
 

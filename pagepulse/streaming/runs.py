@@ -22,6 +22,15 @@ from pagepulse.streaming.sources import parquet_table_source, read_event_table_s
 SEVEN = ["event_time", "domain", "user_name", "user_id", "user_is_bot", "page_id", "page_title"]
 
 
+def run_land_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The producer: JSON message frames landed on the raw topic; returns ``seq, value``."""
+    out = work_dir(spark, "land_feed_frames")
+    sink = os.path.join(out, "raw")
+    q = jobs.start_producer(spark, parquet_table_source(tables_dir, "feed_frames"), sink, os.path.join(out, "checkpoint"))
+    await_query(q)
+    return spark.read.parquet(sink).select("seq", F.col("value").cast("string").alias("value"))
+
+
 def run_read_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records from the earliest offset, payload as text, replays dropped."""
     out = work_dir(spark, "read_raw_stream")

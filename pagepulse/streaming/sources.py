@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pagepulse.schemas import EVENT_SCHEMA, TOPIC_RECORD_SCHEMA
+from pagepulse.schemas import EVENT_SCHEMA, FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
 
 # Kafka has no single arrival counter across partitions; records get a
 # deterministic stand-in: the offset with the partition in the low bits.
@@ -88,3 +88,8 @@ def read_raw_stream(spark: SparkSession, source: KafkaTopic | ParquetFolder) ->
     return read_topic_stream(spark, source).select(
         "seq", "topic_part", "topic_offset", "message_time", F.col("value").cast("string").alias("value")
     )
+
+
+def read_frame_stream(spark: SparkSession, source: ParquetFolder) -> DataFrame:
+    """Received feed frames (``seq, event, frame_id, data, received_at``) as a stream."""
+    return _read_parquet_stream(spark, source, FEED_FRAME_SCHEMA)
