@@ -43,6 +43,24 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == F.lit("STRING"), F.variant_get(value, "$", "string"))
 
 
+def parse_event_json(text: Column | str) -> Column:
+    """A raw page-creation document parsed to its nested declared fields."""
+    from pagepulse.schemas import RAW_DOCUMENT_PARSE_SCHEMA
+
+    return parse_json_object(text, RAW_DOCUMENT_PARSE_SCHEMA)
+
+
+def default_user_id(user_id: Column | str) -> Column:
+    """A missing performer id becomes 0, the id shared by all anonymous users."""
+    return F.coalesce(_col(user_id), F.lit(0).cast("long"))
+
+
+def coerce_bot_flag(flag: Column | str) -> Column:
+    """The bot flag as a boolean; text and numbers are not flags and give null."""
+    c = _col(flag)
+    return F.when(F.schema_of_variant(c) == F.lit("BOOLEAN"), F.variant_get(c, "$", "boolean"))
+
+
 def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON object text into ``schema``; non-object text gives null fields."""
     text = _col(text)

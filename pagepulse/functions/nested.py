@@ -12,6 +12,6 @@ def map_to_singletons(statistics: Column | str) -> Column:
     return F.transform(F.array_sort(F.map_entries(m)), lambda e: F.create_map(e["key"], e["value"]))
 
 
-def sorted_records(*fields: Column) -> Column:
-    """Aggregate: the group's rows as a list of structs, sorted by field order."""
+def nest_records(*fields: Column) -> Column:
+    """Aggregate: the group's rows as one list of records, sorted by field order."""
     return F.array_sort(F.collect_list(F.struct(*fields)))

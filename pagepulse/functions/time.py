@@ -81,6 +81,11 @@ def to_utc(value: dt.datetime | dt.date | str) -> dt.datetime:
     return value.astimezone(dt.timezone.utc)
 
 
+def parse_range_bound(text: str) -> dt.datetime:
+    """A report range bound from ISO text; a bare date is midnight UTC; bad text raises."""
+    return to_utc(text)
+
+
 def hour_start_of(as_of: dt.datetime | str) -> dt.datetime:
     """``as_of`` truncated to its UTC hour."""
     return to_utc(as_of).replace(minute=0, second=0, microsecond=0)

@@ -57,6 +57,11 @@ def distinct_domains(events: DataFrame) -> DataFrame:
     return events.select("domain").distinct()
 
 
+def count_pages(catalog: DataFrame) -> DataFrame:
+    """Row count of a page catalog, hence its distinct pages; one row even when empty."""
+    return catalog.agg(F.count(F.lit(1)).alias("article_count"))
+
+
 def reduce_latest(table: DataFrame, keys: list[str]) -> DataFrame:
     """Reduce a keyed table that may hold several rows per key to the latest one."""
     values = [c for c in table.columns if c not in keys]

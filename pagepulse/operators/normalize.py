@@ -7,6 +7,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.json import default_user_id as user_id_or_zero
 from pagepulse.functions.json import json_string, parse_json_object
 from pagepulse.functions.time import parse_event_time
 from pagepulse.operators.validate import one_per_seq
@@ -46,7 +47,7 @@ def normalize_columns(doc: Column) -> list[Column]:
         parse_event_time(json_string(doc["meta"]["dt"])).alias("event_time"),
         json_string(doc["meta"]["domain"]).alias("domain"),
         json_string(doc["performer"]["user_text"]).alias("user_name"),
-        F.coalesce(doc["performer"]["user_id"], F.lit(0).cast("long")).alias("user_id"),
+        user_id_or_zero(doc["performer"]["user_id"]).alias("user_id"),
         doc["performer"]["user_is_bot"].alias("user_is_bot"),
         doc["page_id"].alias("page_id"),
         json_string(doc["page_title"]).alias("page_title"),
@@ -99,5 +100,5 @@ def read_event_values(records: DataFrame, default_user_id: bool = False) -> Data
     parsed = _parse_records(records, [F.col("seq")], F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA)
     cols = flat_event_columns(F.col("doc"))
     if default_user_id:
-        cols[3] = F.coalesce(cols[3], F.lit(0).cast("long")).alias("user_id")
+        cols[3] = user_id_or_zero(cols[3]).alias("user_id")
     return parsed.select("seq", *cols)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.nested import map_to_singletons
 from pagepulse.functions.time import hour_label, report_bounds, ts_lit
+from pagepulse.operators.keyed import count_pages
 from pagepulse.operators.filters import filter_by_key, filter_time_range, filter_trailing_hours
 from pagepulse.operators.rollup import merge_hourly_stats, stats_to_counts
 from pagepulse.operators.users import top_users_with_titles, user_page_counts
@@ -79,9 +80,9 @@ def pages_by_user(events: DataFrame, user_id: int) -> DataFrame:
 
 def article_count(events: DataFrame, domain: str) -> DataFrame:
     """One row: distinct pages created in ``domain``; 0 when there are none."""
-    return filter_by_key(events, domain=domain).agg(
-        F.count_distinct("page_id").cast("long").alias("article_count")
-    ).select(F.lit(domain).alias("domain"), "article_count")
+    return count_pages(filter_by_key(events, domain=domain).select("page_id").distinct()).select(
+        F.lit(domain).alias("domain"), "article_count"
+    )
 
 
 def page_by_id(events: DataFrame, page_id) -> DataFrame:
@@ -95,6 +96,11 @@ def page_by_id(events: DataFrame, page_id) -> DataFrame:
     )
 
 
+def order_by_hour(hourly: DataFrame) -> DataFrame:
+    """Oldest hour first, domains in code-point order within an hour."""
+    return hourly.orderBy("time_start", *(["domain"] if "domain" in hourly.columns else []))
+
+
 def first_match(rows: DataFrame, *order_by: str) -> DataFrame:
     """The first row by ``order_by``, or nothing."""
     return rows.orderBy(*order_by).limit(1)

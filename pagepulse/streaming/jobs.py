@@ -66,6 +66,13 @@ def start_topic_sink(records: DataFrame, sink: KafkaTopic | str, checkpoint: str
 # Producer -------------------------------------------------------------------
 
 
+def write_raw_stream(frames: DataFrame, sink: KafkaTopic | str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Land the bodies of JSON message frames on the raw topic, unkeyed, unchanged."""
+    landed = land_feed_frames(frames)
+    records = landed.select("seq", F.lit(None).cast("binary").alias("key"), F.col("value"))
+    return start_topic_sink(records, sink, checkpoint, trigger_once)
+
+
 def start_producer(
     spark: SparkSession,
     frames: ParquetFolder,
@@ -73,10 +80,8 @@ def start_producer(
     checkpoint: str,
     trigger_once: bool = True,
 ) -> StreamingQuery:
-    """Land the bodies of JSON message frames on the raw topic, unkeyed."""
-    landed = land_feed_frames(read_frame_stream(spark, frames))
-    records = landed.select("seq", F.lit(None).cast("binary").alias("key"), F.col("value"))
-    return start_topic_sink(records, sink, checkpoint, trigger_once)
+    """Producer job: received frames to the raw topic."""
+    return write_raw_stream(read_frame_stream(spark, frames), sink, checkpoint, trigger_once)
 
 
 # Normaliser ------------------------------------------------------------------
@@ -87,6 +92,16 @@ def stream_normalize(records: DataFrame, replay_horizon: int = REPLAY_HORIZON) -
     return normalize_events(drop_replays(records, replay_horizon))
 
 
+def write_event_stream(events: DataFrame, sink: KafkaTopic | str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Publish each flat event as compact JSON with a null key, null fields left out."""
+    return start_topic_sink(topic_records(events), sink, checkpoint, trigger_once)
+
+
+def read_event_stream(spark: SparkSession, source: KafkaTopic | ParquetFolder, default_user_id: bool = True) -> DataFrame:
+    """Flat JSON events from the earliest offset, as ``seq`` and seven typed columns."""
+    return read_event_values(read_topic_stream(spark, source), default_user_id=default_user_id)
+
+
 def start_normalizer(
     spark: SparkSession,
     source: KafkaTopic | ParquetFolder,
@@ -96,7 +111,7 @@ def start_normalizer(
 ) -> StreamingQuery:
     """Read raw records from the earliest offset, publish flat JSON events."""
     events = stream_normalize(read_topic_stream(spark, source))
-    return start_topic_sink(topic_records(events), sink, checkpoint, trigger_once)
+    return write_event_stream(events, sink, checkpoint, trigger_once)
 
 
 # Ingest -------------------------------------------------------------------------
@@ -172,9 +187,14 @@ def stream_closed_hours(events: DataFrame, delay: str = WATERMARK_DELAY) -> Data
     )
 
 
+def write_hourly_stats(stats: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+    """Append each finished hour's two cohort rows to the stats folder, exactly once."""
+    return start_file_sink(stats, path, checkpoint, trigger_once)
+
+
 def start_closed_hours(events: DataFrame, path: str, checkpoint: str, delay: str = WATERMARK_DELAY, trigger_once: bool = True) -> StreamingQuery:
-    """Append each closed hour's two rows to the stats folder."""
-    return start_file_sink(stream_closed_hours(valid_events(events), delay), path, checkpoint, trigger_once)
+    """Valid events to the closed-hour rollup, appended to the stats folder."""
+    return write_hourly_stats(stream_closed_hours(valid_events(events), delay), path, checkpoint, trigger_once)
 
 
 # Consumer ------------------------------------------------------------------------------
@@ -194,7 +214,7 @@ def start_consumer(
     of the keyed tables (last arrival wins on read, through the stored
     ``seq``), and the watermarked closed-hour rollup.
     """
-    events = read_event_values(read_topic_stream(spark, source), default_user_id=True)
+    events = read_event_stream(spark, source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
