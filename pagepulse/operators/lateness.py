@@ -60,3 +60,22 @@ def late_events(
         .where(F.col("watermark").isNotNull() & (hour_end_micros <= F.unix_micros("watermark")))
         .select("seq", "event_time", "domain", "user_is_bot", "watermark")
     )
+
+
+def late_hour_counts(late: DataFrame) -> DataFrame:
+    """Per hour and domain, how many late events a watermarked rollup missed.
+
+    ``late`` is the output of ``late_events``; these hours are the ones a
+    reconciliation must recompute.
+    """
+    return (
+        late.groupBy(hour_floor("event_time").alias("time_start"), "domain")
+        .agg(F.count(F.lit(1)).alias("late_count"), F.count_if(F.col("user_is_bot")).alias("late_bot_count"))
+        .select(
+            "time_start",
+            F.timestamp_micros(F.unix_micros("time_start") + F.lit(MICROS_PER_HOUR)).alias("time_end"),
+            "domain",
+            "late_count",
+            "late_bot_count",
+        )
+    )

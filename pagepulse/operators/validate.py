@@ -48,6 +48,19 @@ def split_invalid(events: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejected
 
 
+def rejected_field_counts(validated: DataFrame) -> DataFrame:
+    """Per required field, how many distinct invalid messages lack it.
+
+    ``validated`` is the output of ``validate_events``.
+    """
+    return (
+        validated.where(~F.col("is_valid"))
+        .select(F.explode("missing_fields").alias("field"))
+        .groupBy("field")
+        .agg(F.count(F.lit(1)).alias("rejected_count"))
+    )
+
+
 def one_per_seq(df: DataFrame) -> DataFrame:
     """One row per message: drop replayed copies.
 

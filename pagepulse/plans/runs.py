@@ -19,7 +19,13 @@ from pagepulse.operators import keyed, lateness, merge, rollup, users
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
 from pagepulse.operators.normalize import event_time_texts, normalize_events, normalize_records
-from pagepulse.operators.validate import one_per_seq, split_invalid, valid_events, validate_events
+from pagepulse.operators.validate import (
+    one_per_seq,
+    rejected_field_counts,
+    split_invalid,
+    valid_events,
+    validate_events,
+)
 from pagepulse.plans import reports
 from pagepulse.schemas import SEQ_EVENT_COLUMNS
 from pagepulse.sources.tables import read_table
@@ -97,6 +103,11 @@ def run_late_events(spark: SparkSession, tables_dir: str, delay_minutes: int = W
     return lateness.late_events(events(spark, tables_dir), delay_minutes)
 
 
+def run_late_hour_counts(spark: SparkSession, tables_dir: str, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
+    """Hours and domains a streaming rollup undercounts, with the missed events."""
+    return lateness.late_hour_counts(lateness.late_events(events(spark, tables_dir), delay_minutes))
+
+
 # Keyed tables ----------------------------------------------------------------
 
 
@@ -253,6 +264,11 @@ def run_validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate_events(page_creations(spark, tables_dir))
 
 
+def run_rejected_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine summary: invalid messages per missing required field."""
+    return rejected_field_counts(validate_events(page_creations(spark, tables_dir)))
+
+
 def run_bot_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_seq(filter_bots(events(spark, tables_dir)))
 
