@@ -8,14 +8,17 @@ readers reduce all batches to the latest row per key.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.functions.time import hour_floor, utc_date
+from pagepulse.functions.time import hour_floor, report_bounds, to_utc, utc_date
 from pagepulse.operators import keyed, lateness, rollup
-from pagepulse.operators.validate import valid_events
+from pagepulse.operators.normalize import normalize_records
+from pagepulse.operators.validate import split_invalid, valid_events
 from pagepulse.plans.runs import page_creations
 from pagepulse.session import work_dir
 
@@ -120,3 +123,56 @@ def reconcile_late_stats(stats: DataFrame, events: DataFrame, delay_minutes: int
     """
     late_hours = lateness.late_events(events, delay_minutes).select(hour_floor("event_time").alias("time_start"))
     return reconcile_hours(stats, events, late_hours, date_column)
+
+
+# Event table ------------------------------------------------------------------
+
+
+def write_event_table(valid: DataFrame, table_dir: str, batch_id: int = 0) -> None:
+    """Append one batch of valid events to the table partitioned by UTC event date."""
+    rows = valid.withColumn("event_date", utc_date("event_time"))
+    write_batch(rows, table_dir, batch_id, ["event_date"], ["event_time"])
+
+
+def ingest_raw_batch(raw: DataFrame, table_dir: str, quarantine_dir: str, batch_id: int = 0) -> None:
+    """Raw topic records to the event table (one row per message) and the quarantine."""
+    events = normalize_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        valid, rejected = split_invalid(events)
+        write_event_table(valid, table_dir, batch_id)
+        write_batch(rejected, quarantine_dir, batch_id)
+    finally:
+        events.unpersist()
+
+
+def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The event table; it holds one row per message, so counts need no de-duplication."""
+    return spark.read.parquet(table_dir).drop("batch_id")
+
+
+def event_table_window(table: DataFrame, start, end) -> DataFrame:
+    """Events with ``start <= event_time < end``, reading only the dates involved."""
+    start, end = to_utc(start), to_utc(end)
+    last_day = (end - dt.timedelta(microseconds=1)).date()
+    return table.where(
+        F.col("event_date").between(F.lit(start.date()), F.lit(last_day))
+        & (F.col("event_time") >= F.lit(start))
+        & (F.col("event_time") < F.lit(end))
+    )
+
+
+def run_domain_statistics_from_event_table(spark: SparkSession, tables_dir: str, as_of=None, hours: int = 6) -> DataFrame:
+    """Ingest raw records into the date-partitioned event table, then report from it.
+
+    The report reads only the partitions of the dates its hours fall on, and
+    skips de-duplication: the table already holds one row per message.
+    """
+    from pagepulse.plans import reports, runs
+
+    as_of = runs.AS_OF if as_of is None else as_of
+    out = work_dir(spark, "event_table")
+    table, quarantine = os.path.join(out, "events"), os.path.join(out, "quarantine")
+    ingest_raw_batch(runs.raw_messages(spark, tables_dir), table, quarantine)
+    start, end = report_bounds(as_of, hours)
+    window = event_table_window(read_event_table(spark, table), start, end)
+    return reports.domain_statistics(rollup.hourly_domain_stats(window, unique_seq=True), as_of, hours)

@@ -22,7 +22,14 @@ from pagepulse.operators.frames import land_feed_frames
 from pagepulse.operators.normalize import normalize_events, read_event_values
 from pagepulse.operators.rollup import stats_from_counts
 from pagepulse.operators.validate import one_per_seq, split_invalid, valid_events
-from pagepulse.plans.jobs import KEYED_TABLES, read_keyed_table, write_batch, write_keyed_batch
+from pagepulse.plans.jobs import (
+    KEYED_TABLES,
+    read_event_table,
+    read_keyed_table,
+    write_batch,
+    write_event_table,
+    write_keyed_batch,
+)
 from pagepulse.streaming.sinks import start_file_sink, topic_records
 from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_frame_stream, read_topic_stream
 
@@ -136,7 +143,7 @@ def start_ingest(
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             valid, rejected = split_invalid(batch)
-            write_batch(valid.withColumn("event_date", utc_date("event_time")), table_dir, batch_id, ["event_date"], ["event_time"])
+            write_event_table(valid, table_dir, batch_id)
             write_batch(rejected, quarantine_dir, batch_id)
         finally:
             batch.unpersist()
@@ -145,11 +152,6 @@ def start_ingest(
     return _trigger(writer, trigger_once).start()
 
 
-def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ingested event table (all batches); filter on ``event_date`` to prune."""
-    return spark.read.parquet(table_dir).drop("batch_id")
-
-
 # Closed-hour rollup -------------------------------------------------------------------
 
 

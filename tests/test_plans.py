@@ -54,3 +54,17 @@ def test_ingested_table_prunes_dates(spark, tmp_path):
     text = plan(table.where(F.col("event_date") == F.lit(dt.date(2025, 2, 3))))
     assert "PartitionFilters: [isnotnull(event_date" in text
     assert table.where(F.col("event_date") == F.lit(dt.date(2025, 2, 3))).count() == 10
+
+
+def test_event_table_report_prunes_dates_and_skips_dedup(spark, odd, tmp_path):
+    from pagepulse.operators import rollup
+    from pagepulse.plans import jobs
+
+    table, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
+    jobs.ingest_raw_batch(runs.raw_messages(spark, odd), table, quarantine)
+    window = jobs.event_table_window(jobs.read_event_table(spark, table), runs.AS_OF - dt.timedelta(hours=7), runs.AS_OF)
+    text = plan(rollup.hourly_domain_stats(window, unique_seq=True))
+    assert "PartitionFilters: [isnotnull(event_date" in text
+    assert "hashpartitioning(seq" not in text
+    stored = jobs.read_event_table(spark, table)
+    assert stored.count() == stored.select("seq").distinct().count()
