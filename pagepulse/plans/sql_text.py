@@ -1,4 +1,4 @@
-"""Reference SQL for the batch reports.
+"""Report SQL for the batch reports.
 
 Each ``sql/<report>.sql`` states a report's result in plain SQL over the
 landed tables, registered as views under their table names. The SQL is
@@ -10,10 +10,10 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     folder = resources.files("pagepulse.plans") / "sql"
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     return (resources.files("pagepulse.plans") / "sql" / f"{name}.sql").read_text()
