@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagepulse.functions.time import hour_floor
 from pagepulse.operators.validate import one_per_seq
 
 
@@ -28,9 +29,17 @@ def top_k_by_count(counts: DataFrame, k: int = 20, count_column: str = "page_cou
 
 
 def _title_lists(events: DataFrame) -> DataFrame:
-    """Per user: titles in (event_time, seq) order, duplicates kept."""
-    ordered = F.array_sort(F.collect_list(F.struct("event_time", "seq", "page_title")))
-    return events.groupBy("user_id").agg(F.transform(ordered, lambda r: r["page_title"]).alias("page_titles"))
+    """Per user: ``page_titles`` in (event_time, seq) order, duplicates kept, and their count.
+
+    Two levels: titles are first sorted per (user, hour), which spreads a busy
+    user's sorting over many tasks; each user's step then only orders its hour
+    buckets and concatenates them.
+    """
+    per_hour = events.groupBy("user_id", hour_floor("event_time").alias("hour")).agg(
+        F.array_sort(F.collect_list(F.struct("event_time", "seq", "page_title"))).alias("part")
+    )
+    buckets = F.array_sort(F.collect_list(F.struct("hour", F.transform("part", lambda r: r["page_title"]).alias("titles"))))
+    return per_hour.groupBy("user_id").agg(F.flatten(F.transform(buckets, lambda b: b["titles"])).alias("page_titles"))
 
 
 def user_page_titles(events: DataFrame, unique_seq: bool = False) -> DataFrame:
@@ -41,17 +50,8 @@ def user_page_titles(events: DataFrame, unique_seq: bool = False) -> DataFrame:
     """
     rows = events.select("seq", "user_id", "user_name", "event_time", "page_title")
     rows = rows if unique_seq else one_per_seq(rows)
-    ordered = F.array_sort(F.collect_list(F.struct("event_time", "seq", "page_title")))
-    return (
-        rows.groupBy("user_id")
-        .agg(F.max_by("user_name", "seq").alias("user_name"), ordered.alias("t"))
-        .select(
-            "user_id",
-            "user_name",
-            F.transform("t", lambda r: r["page_title"]).alias("page_titles"),
-            F.size("t").cast("long").alias("page_count"),
-        )
-    )
+    names = user_page_counts(rows, unique_seq=True)
+    return names.join(_title_lists(rows), "user_id").select("user_id", "user_name", "page_titles", "page_count")
 
 
 def top_users_with_titles(events: DataFrame, k: int = 20, unique_seq: bool = False) -> DataFrame:
