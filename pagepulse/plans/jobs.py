@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pagepulse.functions.time import hour_floor, report_bounds, to_utc, utc_date
 from pagepulse.operators import keyed, lateness, rollup
 from pagepulse.operators.normalize import normalize_records
-from pagepulse.operators.validate import split_invalid, valid_events
-from pagepulse.plans.runs import page_creations
+from pagepulse.operators.validate import split_invalid, valid_events, validate_events
+from pagepulse.plans import reports
+from pagepulse.plans.params import AS_OF
+from pagepulse.sources.tables import page_creations, raw_messages
 from pagepulse.session import work_dir
 
 KEYED_TABLES = ["domain", "hour", "users", "page_by_id", "domains"]
@@ -167,12 +169,36 @@ def run_domain_statistics_from_event_table(spark: SparkSession, tables_dir: str,
     The report reads only the partitions of the dates its hours fall on, and
     skips de-duplication: the table already holds one row per message.
     """
-    from pagepulse.plans import reports, runs
-
-    as_of = runs.AS_OF if as_of is None else as_of
+    as_of = AS_OF if as_of is None else as_of
     out = work_dir(spark, "event_table")
     table, quarantine = os.path.join(out, "events"), os.path.join(out, "quarantine")
-    ingest_raw_batch(runs.raw_messages(spark, tables_dir), table, quarantine)
+    ingest_raw_batch(raw_messages(spark, tables_dir), table, quarantine)
     start, end = report_bounds(as_of, hours)
     window = event_table_window(read_event_table(spark, table), start, end)
     return reports.domain_statistics(rollup.hourly_domain_stats(window, unique_seq=True), as_of, hours)
+
+
+# Snapshots ---------------------------------------------------------------------
+
+
+def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new table at ``path`` and return the table read back.
+
+    Each merge writes a fresh snapshot instead of overwriting the table it
+    reads, so rerunning it with the same inputs writes the same rows.
+    """
+    if sort_by:
+        df = df.sortWithinPartitions(*sort_by)
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_validated_events(events: DataFrame, valid_dir: str, rejected_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Write valid and rejected messages to separate tables; return both read back."""
+    validated = validate_events(events)
+    valid = write_snapshot(validated.where(F.col("is_valid")), valid_dir)
+    rejected = write_snapshot(validated.where(~F.col("is_valid")), rejected_dir)
+    return valid, rejected

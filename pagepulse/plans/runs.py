@@ -8,13 +8,13 @@ standard values below and can be passed by keyword.
 
 from __future__ import annotations
 
-import datetime as dt
+import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.json import encode_event_json
-from pagepulse.functions.time import report_bounds
+from pagepulse.functions.time import report_bounds, utc_date
 from pagepulse.operators import keyed, lateness, merge, rollup, users
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
@@ -26,29 +26,11 @@ from pagepulse.operators.validate import (
     valid_events,
     validate_events,
 )
-from pagepulse.plans import reports
-from pagepulse.schemas import SEQ_EVENT_COLUMNS
-from pagepulse.sources.tables import read_table
-
-UTC = dt.timezone.utc
-
-# Standard report parameters.
-AS_OF = dt.datetime(2025, 3, 2, 18, 30, tzinfo=UTC)
-RANGE_START = dt.datetime(2025, 2, 10, 0, 0, tzinfo=UTC)
-RANGE_END = dt.datetime(2025, 2, 11, 12, 0, tzinfo=UTC)
-USER_ID = 4417
-DOMAIN = "media.lexipedia.example"
-WATERMARK_MINUTES = 10
-
-
-def page_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The landed flat events, unvalidated."""
-    return read_table(spark, tables_dir, "page_creations").select(*SEQ_EVENT_COLUMNS)
-
-
-def events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid landed events (replayed copies still present)."""
-    return valid_events(page_creations(spark, tables_dir))
+from pagepulse.plans import jobs, reports
+from pagepulse.plans.jobs import write_snapshot, write_validated_events
+from pagepulse.plans.params import AS_OF, DOMAIN, RANGE_END, RANGE_START, USER_ID, WATERMARK_MINUTES
+from pagepulse.session import work_dir
+from pagepulse.sources.tables import events, feed_frames, page_creations, raw_messages, read_table
 
 
 def window_events(spark: SparkSession, tables_dir: str, start, end) -> DataFrame:
@@ -93,10 +75,19 @@ def closed_hour_limit(ev: DataFrame, delay_minutes: int = WATERMARK_MINUTES) ->
 
 
 def run_reconcile_late_events(spark: SparkSession, tables_dir: str, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
-    """Every closed hour recomputed from all valid events, late ones included."""
+    """Every closed hour as it stands after reconciliation with all valid events.
+
+    The streaming rollup first writes the closed hours it saw; the hours that
+    hold late events are then recomputed from the events, and their rows
+    replace the streamed ones in a new snapshot of the stats table.
+    """
+    from pagepulse.streaming.runs import run_stream_closed_hours
+
     ev = events(spark, tables_dir)
-    stats = rollup.hourly_domain_stats(ev)
-    return stats.where(F.col("time_end") <= closed_hour_limit(ev, delay_minutes))
+    streamed = run_stream_closed_hours(spark, tables_dir)
+    fixed = jobs.reconcile_late_stats(streamed, ev, delay_minutes)
+    closed = fixed.where(F.col("time_end") <= closed_hour_limit(ev, delay_minutes))
+    return jobs.write_snapshot(closed, os.path.join(work_dir(spark, "reconciled_stats"), "stats"))
 
 
 def run_late_events(spark: SparkSession, tables_dir: str, delay_minutes: int = WATERMARK_MINUTES) -> DataFrame:
@@ -112,11 +103,17 @@ def run_late_hour_counts(spark: SparkSession, tables_dir: str, delay_minutes: in
 
 
 def run_domain_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.domain_timeline(events(spark, tables_dir))
+    """The timeline, written sorted by (domain, time) and read back."""
+    path = os.path.join(work_dir(spark, "domain_timeline"), "domain")
+    return write_snapshot(keyed.domain_timeline(events(spark, tables_dir)), path, sort_by=["domain", "time"])
 
 
 def run_time_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return keyed.time_index(events(spark, tables_dir))
+    """The time index, written partitioned by UTC date and sorted by (time, domain)."""
+    path = os.path.join(work_dir(spark, "time_index"), "hour")
+    index = keyed.time_index(events(spark, tables_dir)).withColumn("time_date", utc_date("time"))
+    written = write_snapshot(index, path, partition_by=["time_date"], sort_by=["time", "domain"])
+    return written.select("time", "domain", "page_id", "user_is_bot", "seq")
 
 
 def run_latest_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,15 +129,21 @@ def run_distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_upsert_page_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.upsert_page_index(read_table(spark, tables_dir, "page_index"), events(spark, tables_dir))
+    """The page export merged with new events, written as a new snapshot."""
+    merged = merge.upsert_page_index(read_table(spark, tables_dir, "page_index"), events(spark, tables_dir))
+    return write_snapshot(merged, os.path.join(work_dir(spark, "page_index"), "page_by_id"), sort_by=["domain", "page_id"])
 
 
 def run_upsert_user_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.upsert_user_index(read_table(spark, tables_dir, "user_index"), events(spark, tables_dir))
+    """The users export merged with new events, written as a new snapshot."""
+    merged = merge.upsert_user_index(read_table(spark, tables_dir, "user_index"), events(spark, tables_dir))
+    return write_snapshot(merged, os.path.join(work_dir(spark, "user_index"), "users"))
 
 
 def run_upsert_domain_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return merge.upsert_domain_index(read_table(spark, tables_dir, "domain_index"), events(spark, tables_dir))
+    """The known-domain set grown by new event domains, written as a new snapshot."""
+    merged = merge.upsert_domain_index(read_table(spark, tables_dir, "domain_index"), events(spark, tables_dir))
+    return write_snapshot(merged, os.path.join(work_dir(spark, "domain_index"), "domains"))
 
 
 # Users and pages ---------------------------------------------------------------
@@ -261,7 +264,12 @@ def run_active_users_latest(spark: SparkSession, tables_dir: str, start=RANGE_ST
 
 
 def run_validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return validate_events(page_creations(spark, tables_dir))
+    """Valid and rejected messages written to separate tables; both read back."""
+    out = work_dir(spark, "validated_events")
+    valid, rejected = write_validated_events(
+        page_creations(spark, tables_dir), os.path.join(out, "valid"), os.path.join(out, "rejected")
+    )
+    return valid.unionByName(rejected)
 
 
 def run_rejected_field_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -285,10 +293,6 @@ def run_encode_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Topic records and feed frames ------------------------------------------------------------
 
 
-def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "raw_messages")
-
-
 def run_decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_seq(raw_messages(spark, tables_dir).select("seq", F.col("value").cast("string").alias("value")))
 
@@ -313,10 +317,6 @@ def run_raw_to_domain_statistics(spark: SparkSession, tables_dir: str, as_of=AS_
     return reports.domain_statistics(rollup.hourly_domain_stats(ev), as_of, hours)
 
 
-def feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "feed_frames")
-
-
 def run_keep_message_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keep_message_frames(feed_frames(spark, tables_dir))
 

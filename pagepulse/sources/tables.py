@@ -11,6 +11,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagepulse.operators.validate import valid_events
+from pagepulse.schemas import SEQ_EVENT_COLUMNS
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
@@ -25,3 +28,23 @@ def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     """Full scan of chosen columns of the Parquet table at ``path``."""
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
+
+
+def page_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed flat events, unvalidated."""
+    return read_table(spark, tables_dir, "page_creations").select(*SEQ_EVENT_COLUMNS)
+
+
+def events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid landed events (replayed copies still present)."""
+    return valid_events(page_creations(spark, tables_dir))
+
+
+def raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records of the raw topic."""
+    return read_table(spark, tables_dir, "raw_messages")
+
+
+def feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Server-sent frames as received."""
+    return read_table(spark, tables_dir, "feed_frames")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.operators.keyed import reduce_latest
 from pagepulse.operators.normalize import read_event_values
+from pagepulse.plans.jobs import read_event_table
 from pagepulse.session import work_dir
 from pagepulse.streaming import jobs
 from pagepulse.streaming.sinks import await_query, latest_version, start_file_sink
@@ -60,7 +61,7 @@ def run_ingest_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     table, quarantine = os.path.join(out, "events"), os.path.join(out, "quarantine")
     q = jobs.start_ingest(spark, parquet_table_source(tables_dir, "raw_messages"), table, quarantine, os.path.join(out, "checkpoint"))
     await_query(q)
-    return jobs.read_event_table(spark, table).select("seq", *SEVEN, "event_date")
+    return read_event_table(spark, table).select("seq", *SEVEN, "event_date")
 
 
 def run_read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ all batch folders and resolve it (latest row per key, or one row per seq).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery

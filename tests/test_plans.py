@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pagepulse.plans import runs
-from pagepulse.streaming import jobs as stream_jobs
+from pagepulse.plans import jobs
 
 
 def plan(df) -> str:
@@ -50,7 +50,7 @@ def test_ingested_table_prunes_dates(spark, tmp_path):
     df = spark.createDataFrame(events, "seq long, event_time timestamp, domain string, user_name string, user_id long, user_is_bot boolean, page_id long, page_title string")
     path = str(tmp_path / "events")
     df.withColumn("event_date", F.to_date("event_time")).write.partitionBy("event_date").parquet(path + "/batch_id=0")
-    table = stream_jobs.read_event_table(spark, path)
+    table = jobs.read_event_table(spark, path)
     text = plan(table.where(F.col("event_date") == F.lit(dt.date(2025, 2, 3))))
     assert "PartitionFilters: [isnotnull(event_date" in text
     assert table.where(F.col("event_date") == F.lit(dt.date(2025, 2, 3))).count() == 10
@@ -58,7 +58,6 @@ def test_ingested_table_prunes_dates(spark, tmp_path):
 
 def test_event_table_report_prunes_dates_and_skips_dedup(spark, odd, tmp_path):
     from pagepulse.operators import rollup
-    from pagepulse.plans import jobs
 
     table, quarantine = str(tmp_path / "events"), str(tmp_path / "quarantine")
     jobs.ingest_raw_batch(runs.raw_messages(spark, odd), table, quarantine)

@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from pagepulse.operators import rollup
-from pagepulse.plans.jobs import read_keyed_table
+from pagepulse.plans.jobs import read_event_table, read_keyed_table
 from pagepulse.schemas import EVENT_SCHEMA
 from pagepulse.streaming import jobs
 from pagepulse.streaming.sinks import await_query, latest_version, topic_records
@@ -99,7 +99,7 @@ def test_ingest_rerun_adds_nothing(spark, tmp_path):
     table, quarantine, cp = (str(tmp_path / p) for p in ("events", "quarantine", "cp"))
     for _ in range(2):
         await_query(jobs.start_ingest(spark, ParquetFolder(inbox), table, quarantine, cp))
-    stored = jobs.read_event_table(spark, table)
+    stored = read_event_table(spark, table)
     assert sorted(r.seq for r in stored.collect()) == [1, 2]
     assert {r.event_date for r in stored.collect()} == {dt.date(2024, 1, 1)}
     assert [r.seq for r in spark.read.parquet(quarantine).collect()] == [3]
