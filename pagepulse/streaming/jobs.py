@@ -1,10 +1,15 @@
 """Streaming jobs: normaliser, ingest, consumer and stateful views.
 
-Replayed copies (same ``seq``) are dropped with bounded state: ``seq`` is the
-arrival order, so it serves as the watermark clock of the de-duplication.
-A copy arriving within ``replay_horizon`` seq units of the newest record is
-matched against state; anything older than that is a replay by definition
-(new records always carry a larger ``seq``) and is dropped as late.
+Replayed copies (same ``seq``) are dropped with bounded state, using an
+arrival clock as the watermark of the de-duplication: a copy arriving within
+the replay horizon of the newest record is matched against state, and one
+older than that is a replay by definition and is dropped as late.
+
+* Topic records carry ``message_time``, the time the topic appended them, and
+  a replay repeats it; it is the clock for topic streams
+  (``TOPIC_REPLAY_HORIZON``).
+* Landed event files carry only ``seq``, which is itself the arrival order;
+  it is the clock for event streams (``REPLAY_HORIZON`` seq units).
 """
 
 from __future__ import annotations
@@ -34,13 +39,14 @@ from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_frame_st
 # How far behind the newest record (in seq units) a replayed copy may arrive
 # and still be recognised from state.
 REPLAY_HORIZON = 100_000_000
+TOPIC_REPLAY_HORIZON = "24 hours"
 # The arrival clock starts one day after the epoch: Spark treats a row at or
 # before the initial (zero) watermark as late.
 ARRIVAL_CLOCK_OFFSET = 86_400_000_000
 WATERMARK_DELAY = "10 minutes"
 
 def drop_replays(stream: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> DataFrame:
-    """One row per ``seq`` with de-duplication state bounded by the replay horizon."""
+    """One row per ``seq`` of an event stream; ``seq`` is the arrival clock."""
     arrival = F.timestamp_micros(F.col("seq") + F.lit(ARRIVAL_CLOCK_OFFSET))
     return (
         stream.withColumn("arrival", arrival)
@@ -50,6 +56,11 @@ def drop_replays(stream: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> Dat
     )
 
 
+def drop_topic_replays(records: DataFrame, horizon: str = TOPIC_REPLAY_HORIZON) -> DataFrame:
+    """One row per ``seq`` of a topic stream; ``message_time`` is the arrival clock."""
+    return records.withWatermark("message_time", horizon).dropDuplicatesWithinWatermark(["seq"])
+
+
 def _trigger(writer, trigger_once: bool):
     return writer.trigger(availableNow=True) if trigger_once else writer
 
@@ -92,9 +103,9 @@ def start_producer(
 # Normaliser ------------------------------------------------------------------
 
 
-def stream_normalize(records: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> DataFrame:
+def stream_normalize(records: DataFrame, horizon: str = TOPIC_REPLAY_HORIZON) -> DataFrame:
     """Raw topic records to ``seq`` plus the seven event columns; nothing dropped but replays."""
-    return normalize_events(drop_replays(records, replay_horizon))
+    return normalize_events(drop_topic_replays(records, horizon))
 
 
 def write_event_stream(events: DataFrame, sink: KafkaTopic | str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:

@@ -35,7 +35,7 @@ def run_land_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_read_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records from the earliest offset, payload as text, replays dropped."""
     out = work_dir(spark, "read_raw_stream")
-    records = jobs.drop_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "raw_messages")))
+    records = jobs.drop_topic_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "raw_messages")))
     rows = records.select("seq", "topic_part", "topic_offset", "message_time", F.col("value").cast("string").alias("value"))
     await_query(start_file_sink(rows, os.path.join(out, "records"), os.path.join(out, "checkpoint")))
     return spark.read.parquet(os.path.join(out, "records"))
@@ -67,7 +67,7 @@ def run_ingest_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat event records read back into seven typed columns."""
     out = work_dir(spark, "read_event_stream")
-    records = jobs.drop_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "event_messages")))
+    records = jobs.drop_topic_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "event_messages")))
     await_query(start_file_sink(read_event_values(records), os.path.join(out, "events"), os.path.join(out, "checkpoint")))
     return spark.read.parquet(os.path.join(out, "events"))
 
