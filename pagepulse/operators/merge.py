@@ -1,9 +1,9 @@
 """Merge new events into tables exported before them.
 
 Exports predate every event, so any key with events takes the event side.
-Each merge is one full outer join on the table key. The event side comes out
-of its own ``groupBy`` on that key already hash-partitioned, so only the
-export side is shuffled to meet it.
+Each merge is one full outer join on the table key. Exports hold each key
+once. The event side comes out of its own ``groupBy`` on that key already
+hash-partitioned, so only the export side is shuffled to meet it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pagepulse.operators.keyed import distinct_domains, latest_per_user, page_ca
 def upsert_page_index(page_index: DataFrame, events: DataFrame) -> DataFrame:
     """``domain, page_id, page_title, from_events``; last write wins per page."""
     new = page_catalog(events).select("domain", "page_id", F.col("page_title").alias("new_title"), F.lit(True).alias("hit"))
-    old = page_index.select("domain", "page_id", F.col("page_title").alias("old_title")).distinct()
+    old = page_index.select("domain", "page_id", F.col("page_title").alias("old_title"))
     merged = new.join(old, ["domain", "page_id"], "full_outer")
     from_events = F.coalesce(F.col("hit"), F.lit(False))
     return merged.select(
@@ -46,7 +46,7 @@ def upsert_user_index(user_index: DataFrame, events: DataFrame) -> DataFrame:
 def upsert_domain_index(domain_index: DataFrame, events: DataFrame) -> DataFrame:
     """``domain, in_index``: the known-domain set grown by new event domains."""
     new = distinct_domains(events)
-    old = domain_index.select("domain", F.lit(True).alias("in_index")).distinct()
+    old = domain_index.select("domain", F.lit(True).alias("in_index"))
     return new.join(old, "domain", "full_outer").select(
         "domain", F.coalesce(F.col("in_index"), F.lit(False)).alias("in_index")
     )

@@ -103,3 +103,27 @@ def test_ingest_rerun_adds_nothing(spark, tmp_path):
     assert sorted(r.seq for r in stored.collect()) == [1, 2]
     assert {r.event_date for r in stored.collect()} == {dt.date(2024, 1, 1)}
     assert [r.seq for r in spark.read.parquet(quarantine).collect()] == [3]
+
+
+def test_streamed_rollup_reconciled_equals_batch(spark, sf001, tmp_path):
+    from pagepulse.plans import jobs as batch_jobs
+    from pagepulse.plans import runs
+    from pagepulse.testing.compare import spark_rows
+
+    landed = runs.page_creations(spark, sf001)
+    bounds = landed.agg(F.min("seq"), F.max("seq")).first()
+    lo, hi = bounds[0], bounds[1]
+    width = (hi - lo) // 3 + 1
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    for k in range(3):
+        part = landed.where((F.col("seq") >= lo + k * width) & (F.col("seq") < lo + (k + 1) * width))
+        part.write.parquet(os.path.join(inbox, f"run={k}"))
+        events = read_event_table_stream(spark, ParquetFolder(inbox))
+        await_query(jobs.start_closed_hours(events, os.path.join(out, "stats"), os.path.join(out, "cp")))
+    streamed = spark.read.parquet(os.path.join(out, "stats"))
+    ev = runs.events(spark, sf001)
+    limit = runs.closed_hour_limit(ev)
+    batch = rollup.hourly_domain_stats(ev).where(F.col("time_end") <= limit)
+    assert sorted(spark_rows(streamed)) != sorted(spark_rows(batch))  # the stream missed late events
+    fixed = batch_jobs.reconcile_late_stats(streamed, ev).where(F.col("time_end") <= limit)
+    assert sorted(spark_rows(fixed)) == sorted(spark_rows(batch))
