@@ -33,11 +33,12 @@ def late_events(
 ) -> DataFrame:
     """``seq, event_time, domain, user_is_bot, watermark`` of each late event."""
     rows = one_per_seq(events.select("seq", "event_time", "domain", "user_is_bot"))
+    # One scalar subquery: the first seq and the width of a range.
     bounds = rows.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi"), F.count(F.lit(1)).alias("n"))
-    lo, hi, n = (bounds.select(c).scalar() for c in ("lo", "hi", "n"))
-    ranges = F.least(F.greatest(F.ceil(n / F.lit(rows_per_range)), F.lit(1)), F.lit(max_ranges))
-    width = F.greatest(F.ceil((hi - lo + F.lit(1)) / ranges), F.lit(1))
-    ranged = rows.withColumn("seq_range", F.floor((F.col("seq") - lo) / width).cast("int"))
+    ranges = F.least(F.greatest(F.ceil(F.col("n") / F.lit(rows_per_range)), F.lit(1)), F.lit(max_ranges))
+    width = F.greatest(F.ceil((F.col("hi") - F.col("lo") + F.lit(1)) / ranges), F.lit(1))
+    cut = bounds.select(F.struct(F.col("lo"), width.alias("width")).alias("cut")).scalar()
+    ranged = rows.withColumn("seq_range", F.floor((F.col("seq") - cut["lo"]) / cut["width"]).cast("int"))
 
     # Largest event time over all earlier ranges: one row per range.
     per_range = ranged.groupBy("seq_range").agg(F.max("event_time").alias("range_max"))
