@@ -20,17 +20,17 @@ def _col(c: Column | str) -> Column:
 def is_json_text(text: Column | str) -> Column:
     """True when ``text`` is exactly one well-formed JSON value of any kind.
 
-    White space around the value is allowed. Two checks together: the variant
-    parser rejects malformed text but ignores trailing text, and counting the
-    elements of ``[text]`` rejects trailing text. Objects with a repeated key
-    are rejected by the variant parser.
+    White space around the value is allowed. The variant parser rejects
+    malformed text (and objects with a repeated key) but ignores whatever
+    follows the first value, so the text is also placed in two arrays,
+    ``[text,0]`` and ``[0,text]``: each must hold exactly two elements. Text
+    with anything after its value, or that closes the array early, fails at
+    least one of them.
     """
     text = _col(text)
-    wrapped = F.concat(F.lit("["), text, F.lit("]"))
-    return F.coalesce(
-        F.try_parse_json(text).isNotNull() & (F.json_array_length(wrapped) == 1),
-        F.lit(False),
-    )
+    before = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
+    after = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
+    return F.coalesce(F.try_parse_json(text).isNotNull() & (before == 2) & (after == 2), F.lit(False))
 
 
 def looks_like_object(text: Column | str) -> Column:
