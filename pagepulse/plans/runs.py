@@ -336,5 +336,7 @@ def frames_to_events(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def run_feed_frames_to_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    valid, _ = frames_to_events(feed_frames(spark, tables_dir))
+    """Valid events from received frames; invalid bodies go to a quarantine table."""
+    valid, rejected = frames_to_events(feed_frames(spark, tables_dir))
+    write_snapshot(rejected, os.path.join(work_dir(spark, "frames_quarantine"), "rejected"))
     return valid

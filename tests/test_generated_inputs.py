@@ -109,3 +109,87 @@ def test_json_check_matches_python(spark, texts):
     got = {r.i: r.ok for r in df.select("i", is_json_text("t").alias("ok")).collect()}
     for i, text in enumerate(texts):
         assert got[i] == strict_json(text), repr(text)
+
+
+# (path, type) of the seven declared fields.
+FIELDS = [
+    (("meta", "dt"), str),
+    (("meta", "domain"), str),
+    (("performer", "user_text"), str),
+    (("performer", "user_id"), int),
+    (("performer", "user_is_bot"), bool),
+    (("page_id",), int),
+    (("page_title",), str),
+]
+INT64 = 2**63
+
+
+def python_normalize(text):
+    try:
+        doc = json.loads(text)
+    except ValueError:
+        doc = None
+    if not isinstance(doc, dict):
+        doc = None
+
+    def get(path, kind):
+        node = doc
+        for key in path:
+            if not isinstance(node, dict) or key not in node:
+                return None
+            node = node[key]
+        if kind is int:
+            ok = isinstance(node, int) and not isinstance(node, bool) and -INT64 <= node < INT64
+        else:
+            ok = isinstance(node, kind)
+        return node if ok else None
+
+    dt_text, domain, user_name, user_id, bot, page_id, title = (get(p, k) for p, k in FIELDS)
+    event_time = python_event_time(dt_text) if dt_text is not None else None
+    return (event_time, domain, user_name, 0 if user_id is None else user_id, bot, page_id, title)
+
+
+odd_values = st.one_of(
+    st.none(),
+    st.integers(-(2**70), 2**70),
+    st.floats(allow_nan=False, allow_infinity=False),
+    st.booleans(),
+    safe_text,
+    st.lists(st.integers(0, 3), max_size=2),
+    st.dictionaries(safe_text, st.integers(0, 3), max_size=2),
+)
+
+
+@st.composite
+def page_documents(draw):
+    doc = {
+        "meta": {"dt": draw(iso_like), "domain": draw(safe_text), "request_id": "r"},
+        "performer": {"user_text": draw(safe_text), "user_id": draw(st.integers(0, 10**6)), "user_is_bot": draw(st.booleans())},
+        "page_id": draw(st.integers(0, 10**10)),
+        "page_title": draw(safe_text),
+    }
+    for path, _ in FIELDS:
+        action = draw(st.sampled_from(["keep", "keep", "keep", "drop", "odd"]))
+        parent = doc
+        for key in path[:-1]:
+            parent = parent[key] if isinstance(parent.get(key), dict) else {}
+        if action == "drop":
+            parent.pop(path[-1], None)
+        elif action == "odd":
+            parent[path[-1]] = draw(odd_values)
+    for parent in ("meta", "performer"):
+        if draw(st.integers(0, 9)) == 0:
+            doc[parent] = draw(odd_values)
+    text = json.dumps(doc, ensure_ascii=draw(st.booleans()))
+    return draw(st.sampled_from([text, text, text, text[: len(text) // 2], "[" + text + "]", "42"]))
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(page_documents(), min_size=40, max_size=60))
+def test_normalize_matches_python(spark, texts):
+    from pagepulse.operators.normalize import normalize_events
+
+    raw = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "seq long, value string")
+    got = {r.seq: tuple(r)[1:] for r in normalize_events(raw).collect()}
+    for i, text in enumerate(texts):
+        assert got[i] == python_normalize(text), text
