@@ -202,3 +202,24 @@ def write_validated_events(events: DataFrame, valid_dir: str, rejected_dir: str)
     valid = write_snapshot(validated.where(F.col("is_valid")), valid_dir)
     rejected = write_snapshot(validated.where(~F.col("is_valid")), rejected_dir)
     return valid, rejected
+
+
+def compact_keyed_tables(spark: SparkSession, root: str, snapshot_root: str) -> None:
+    """Reduce every keyed table under ``root`` to one row per key in ``snapshot_root``.
+
+    Streams and repeated batch writes leave one folder per batch, and readers
+    reduce all of them on every read. Compaction writes the reduced tables as
+    batch 0 of a new root; readers switch to it, and the old root is left in
+    place for its owner to retire.
+    """
+    for name in KEYED_TABLES:
+        table = read_keyed_table(spark, root, name)
+        out = os.path.join(snapshot_root, name)
+        if name == "hour":
+            write_batch(table.withColumn("time_date", utc_date("time")), out, 0, ["time_date"], ["time", "domain"])
+        elif name == "domain":
+            write_batch(table, out, 0, sort_by=["domain", "time"])
+        elif name == "page_by_id":
+            write_batch(table, out, 0, sort_by=["domain", "page_id"])
+        else:
+            write_batch(table, out, 0)

@@ -127,3 +127,21 @@ def test_streamed_rollup_reconciled_equals_batch(spark, sf001, tmp_path):
     assert sorted(spark_rows(streamed)) != sorted(spark_rows(batch))  # the stream missed late events
     fixed = batch_jobs.reconcile_late_stats(streamed, ev).where(F.col("time_end") <= limit)
     assert sorted(spark_rows(fixed)) == sorted(spark_rows(batch))
+
+
+def test_compaction_keeps_the_tables(spark, tmp_path):
+    from pagepulse.plans.jobs import KEYED_TABLES, compact_keyed_tables, write_keyed_batch
+    from pagepulse.testing.compare import spark_rows
+
+    events = spark.createDataFrame(GOLDEN, EVENT_SCHEMA)
+    root, snapshot = str(tmp_path / "tables"), str(tmp_path / "snapshot")
+    write_keyed_batch(events.where("seq <= 5"), root, 0)
+    write_keyed_batch(events.where("seq > 5"), root, 1)
+    compact_keyed_tables(spark, root, snapshot)
+    for name in KEYED_TABLES:
+        before = sorted(spark_rows(read_keyed_table(spark, root, name)))
+        after = sorted(spark_rows(read_keyed_table(spark, snapshot, name)))
+        assert before == after, name
+        assert spark.read.parquet(f"{snapshot}/{name}").select("batch_id").distinct().count() == 1
+    users = {r.user_id: r.page_title for r in read_keyed_table(spark, snapshot, "users").collect()}
+    assert users == {0: "P6", 1: "P9", 2: "P7", 3: "P8"}
