@@ -40,3 +40,25 @@ def test_merged_stats_equal_event_totals(spark, odd):
     totals = {(False, r.domain): r["count"] for r in distinct.groupBy("domain").count().collect()}
     totals.update({(True, r.domain): r["count"] for r in distinct.where("user_is_bot").groupBy("domain").count().collect()})
     assert merged == totals
+
+
+def _instants(df):
+    """Timestamps as epoch microseconds, so collection does not depend on any zone."""
+    from pyspark.sql import types as T
+
+    cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name) for f in df.schema.fields]
+    return sorted(spark_rows(df.select(*cols)), key=repr)
+
+
+def test_results_do_not_depend_on_the_session_zone(spark, odd):
+    names = ["run_domain_statistics", "run_domain_statistics_nested", "run_bot_statistics_nested", "run_top_users",
+             "run_active_users", "run_late_events", "run_parse_event_time", "run_hourly_domain_stats"]
+    before = {n: _instants(getattr(runs, n)(spark, odd)) for n in names}
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        after = {n: _instants(getattr(runs, n)(spark, odd)) for n in names}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    for n in names:
+        assert before[n] == after[n], n
