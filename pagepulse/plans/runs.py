@@ -2,8 +2,8 @@
 
 Each ``run_*`` function takes a session and the folder holding the tables
 (``page_creations.parquet``, ``raw_messages.parquet``, ...) and returns the
-report's DataFrame without running it. Report parameters default to the
-standard values below and can be passed by keyword.
+report's DataFrame. Report parameters default to the standard values of
+``pagepulse.plans.params`` and can be passed by keyword.
 """
 
 from __future__ import annotations

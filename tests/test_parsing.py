@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from pagepulse.functions.json import is_json_text
 from pagepulse.functions.time import parse_event_time
