@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagepulse.functions.time import hour_floor
@@ -68,3 +68,40 @@ def top_users_with_titles(events: DataFrame, k: int = 20, unique_seq: bool = Fal
     return ranked.orderBy(F.col("page_count").desc(), F.col("user_id").asc()).select(
         "user_id", "user_name", "page_titles", "page_count"
     )
+
+
+MICROS_PER_MINUTE = 60_000_000
+
+
+def user_page_title_pages(events: DataFrame, page_size: int = 1000, unique_seq: bool = False) -> DataFrame:
+    """Each user's titles in (event_time, seq) order, cut into pages of ``page_size``.
+
+    ``user_id, page, page_titles``: page 0 holds a user's first ``page_size``
+    titles, and so on. No step puts all of a user's titles in one task:
+
+    1. titles are numbered within (user, minute) buckets by a window, so a
+       window partition holds one user's titles of one minute;
+    2. each bucket's start position is the sum of the sizes of the user's
+       earlier buckets, a window over one row per (user, minute), bounded by
+       the length of the calendar rather than by activity;
+    3. pages are grouped on (user, page), at most ``page_size`` titles each.
+    """
+    rows = events.select("seq", "user_id", "event_time", "page_title")
+    rows = rows if unique_seq else one_per_seq(rows)
+    micros = F.unix_micros("event_time")
+    rows = rows.withColumn("minute", micros - F.pmod(micros, F.lit(MICROS_PER_MINUTE)))
+    numbered = rows.withColumn(
+        "n", F.row_number().over(Window.partitionBy("user_id", "minute").orderBy("event_time", "seq")) - 1
+    )
+    earlier = Window.partitionBy("user_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (
+        rows.groupBy("user_id", "minute")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .select("user_id", "minute", F.coalesce(F.sum("size").over(earlier), F.lit(0)).alias("start"))
+    )
+    positioned = numbered.join(starts, ["user_id", "minute"]).withColumn("position", F.col("start") + F.col("n"))
+    ordered = F.array_sort(F.collect_list(F.struct("position", "page_title")))
+    return (
+        positioned.groupBy("user_id", F.floor(F.col("position") / F.lit(page_size)).cast("long").alias("page"))
+        .agg(F.transform(ordered, lambda r: r["page_title"]).alias("page_titles"))
+    )

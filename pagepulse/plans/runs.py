@@ -157,6 +157,11 @@ def run_user_page_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return users.user_page_titles(events(spark, tables_dir))
 
 
+def run_user_page_title_pages(spark: SparkSession, tables_dir: str, page_size: int = 1000) -> DataFrame:
+    """Each user's titles in time order, in pages of at most ``page_size``."""
+    return users.user_page_title_pages(events(spark, tables_dir), page_size)
+
+
 def run_top_users_all_time(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return users.top_k_by_count(users.user_page_counts(events(spark, tables_dir)), k)
 

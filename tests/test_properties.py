@@ -62,3 +62,17 @@ def test_results_do_not_depend_on_the_session_zone(spark, odd):
         spark.conf.set("spark.sql.session.timeZone", zone)
     for n in names:
         assert before[n] == after[n], n
+
+
+def test_title_pages_concatenate_to_the_full_lists(spark, odd):
+    ev = runs.events(spark, odd)
+    full = {r.user_id: r.page_titles for r in users.user_page_titles(ev).collect()}
+    pages = {}
+    for r in users.user_page_title_pages(ev, page_size=3).collect():
+        pages.setdefault(r.user_id, {})[r.page] = r.page_titles
+    assert set(pages) == set(full)
+    for user, by_page in pages.items():
+        numbers = sorted(by_page)
+        assert numbers == list(range(len(numbers)))
+        assert all(len(by_page[p]) == 3 for p in numbers[:-1]) and 1 <= len(by_page[numbers[-1]]) <= 3
+        assert [t for p in numbers for t in by_page[p]] == full[user]
