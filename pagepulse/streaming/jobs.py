@@ -45,6 +45,7 @@ TOPIC_REPLAY_HORIZON = "24 hours"
 ARRIVAL_CLOCK_OFFSET = 86_400_000_000
 WATERMARK_DELAY = "10 minutes"
 
+
 def drop_replays(stream: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> DataFrame:
     """One row per ``seq`` of an event stream; ``seq`` is the arrival clock."""
     arrival = F.timestamp_micros(F.col("seq") + F.lit(ARRIVAL_CLOCK_OFFSET))
