@@ -47,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one report over a folder of tables")
     run.add_argument("name")
     run.add_argument("--tables", required=True)
-    run.add_argument("--out", help="write the result as Parquet here")
+    run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     stream = sub.add_parser("stream", help="start a streaming job and run until stopped")
     stream.add_argument("job", choices=["producer", "normalizer", "ingest", "consumer"])
@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "run":
         df = runnable()[args.name](spark, args.tables)
         if args.out:
-            df.write.mode("overwrite").parquet(args.out)
+            df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
         return 0

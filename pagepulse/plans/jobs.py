@@ -1,9 +1,10 @@
 """Batch writers: the five keyed tables.
 
 Each table is written to its own folder, one ``batch_id`` subfolder per run.
-A rerun of the same batch overwrites that subfolder only, so retrying a
-failed write changes nothing. The winning ``seq`` is stored with each row, and
-readers reduce all batches to the latest row per key.
+A batch whose folder is already committed (has Spark's ``_SUCCESS`` marker) is
+not written again, so retrying a batch changes nothing; only a partial folder
+left by a failed attempt of the same batch is replaced. The winning ``seq`` is
+stored with each row, and readers reduce all batches to the latest row per key.
 """
 
 from __future__ import annotations
@@ -33,14 +34,28 @@ KEYS = {
 }
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
-    """Overwrite the ``batch_id`` folder of ``table_dir`` with ``df``."""
+    """Write ``df`` as the ``batch_id`` folder of ``table_dir``, once.
+
+    A streaming batch is replayed with the same data under the same id, so a
+    committed folder already holds the right rows and is left as it is.
+    """
+    path = os.path.join(table_dir, f"batch_id={batch_id}")
+    if is_committed(df.sparkSession, path):
+        return
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(os.path.join(table_dir, f"batch_id={batch_id}"))
+    writer.parquet(path)
 
 
 def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
@@ -185,11 +200,12 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     """Write ``df`` as a new table at ``path`` and return the table read back.
 
     Each merge writes a fresh snapshot instead of overwriting the table it
-    reads, so rerunning it with the same inputs writes the same rows.
+    reads, so rerunning it with the same inputs writes the same rows. An
+    existing ``path`` is an error, never replaced.
     """
     if sort_by:
         df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -1,8 +1,8 @@
 """Idempotent sinks and their readers.
 
-``foreachBatch`` runs at least once per micro-batch. Writers here therefore
-overwrite a folder named after the batch id: a retried batch replaces what its
-failed attempt wrote, and nothing else is touched. Readers take the union of
+``foreachBatch`` runs at least once per micro-batch. Writers therefore use a
+folder named after the batch id and write it once: a retried batch finds its
+folder committed and adds nothing. Readers take the union of
 all batch folders and resolve it (latest row per key, or one row per seq).
 """
 

@@ -145,3 +145,13 @@ def test_compaction_keeps_the_tables(spark, tmp_path):
         assert spark.read.parquet(f"{snapshot}/{name}").select("batch_id").distinct().count() == 1
     users = {r.user_id: r.page_title for r in read_keyed_table(spark, snapshot, "users").collect()}
     assert users == {0: "P6", 1: "P9", 2: "P7", 3: "P8"}
+
+
+def test_a_committed_batch_is_not_written_again(spark, tmp_path):
+    from pagepulse.plans.jobs import write_batch
+
+    table = str(tmp_path / "t")
+    first = spark.createDataFrame([(1, "a")], "k long, v string")
+    write_batch(first, table, 0)
+    write_batch(spark.createDataFrame([(2, "b")], "k long, v string"), table, 0)
+    assert [tuple(r) for r in spark.read.parquet(table).select("k", "v").collect()] == [(1, "a")]
