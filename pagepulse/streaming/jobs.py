@@ -144,7 +144,7 @@ def start_ingest(
 ) -> StreamingQuery:
     """Raw records to the event table, partitioned by event date; invalid ones quarantined.
 
-    Each micro-batch overwrites its own ``batch_id`` folder in both outputs,
+    Each micro-batch writes its own ``batch_id`` folder in both outputs once,
     so a retried batch never appends twice.
     """
     events = stream_normalize(read_topic_stream(spark, source))
