@@ -155,3 +155,22 @@ def test_a_committed_batch_is_not_written_again(spark, tmp_path):
     write_batch(first, table, 0)
     write_batch(spark.createDataFrame([(2, "b")], "k long, v string"), table, 0)
     assert [tuple(r) for r in spark.read.parquet(table).select("k", "v").collect()] == [(1, "a")]
+
+
+def test_update_mode_emits_only_changed_groups(spark, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    source = ParquetFolder(inbox)
+
+    def run():
+        counts = jobs.stream_hourly_counts(read_event_table_stream(spark, source))
+        await_query(jobs.start_update_sink(counts, os.path.join(out, "counts"), os.path.join(out, "cp")))
+
+    deliver(spark, inbox, 1, GOLDEN[:5])
+    run()
+    deliver(spark, inbox, 2, [GOLDEN[8]])  # one event at 12:00 for domain a
+    run()
+    batches = spark.read.parquet(os.path.join(out, "counts"))
+    last = batches.agg(F.max("batch_id")).first()[0]
+    changed = [(r.time_start.hour, r.domain, r.page_count) for r in batches.where(F.col("batch_id") == last).collect()]
+    assert changed == [(12, "a", 1)]
+    assert batches.where(F.col("batch_id") < last).count() == 4  # hours 06 a, 07 a, 07 b, 08 b
