@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.functions.time import EVENT_TIME_JSON_FORMAT
-from pagepulse.schemas import EVENT_COLUMNS
+from pagepulse.schemas import EVENT_COLUMNS, RAW_DOCUMENT_PARSE_SCHEMA
 
 # Reader options: strict JSON only (no single-quoted strings).
 STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false"}
@@ -45,8 +45,6 @@ def json_string(value: Column) -> Column:
 
 def parse_event_json(text: Column | str) -> Column:
     """A raw page-creation document parsed to its nested declared fields."""
-    from pagepulse.schemas import RAW_DOCUMENT_PARSE_SCHEMA
-
     return parse_json_object(text, RAW_DOCUMENT_PARSE_SCHEMA)
 
 

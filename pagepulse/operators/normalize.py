@@ -8,22 +8,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.json import default_user_id as user_id_or_zero
-from pagepulse.functions.json import json_string, parse_json_object
+from pagepulse.functions.json import json_string, parse_event_json, parse_json_object
 from pagepulse.functions.time import parse_event_time
 from pagepulse.operators.validate import one_per_seq
-from pagepulse.schemas import FLAT_EVENT_PARSE_SCHEMA, RAW_DOCUMENT_PARSE_SCHEMA, SEQ_EVENT_COLUMNS
+from pagepulse.schemas import FLAT_EVENT_PARSE_SCHEMA, SEQ_EVENT_COLUMNS
 
 
 _observation_ids = itertools.count()
 
 
-def _parse_records(raw: DataFrame, keep: list[Column], text: Column, schema) -> DataFrame:
+def _parse_records(raw: DataFrame, keep: list[Column], doc: Column) -> DataFrame:
     """Parse each record once, with record counts observed for monitoring.
 
     The observed-metrics node also keeps later filters on parsed fields above
     the parse, so each payload is parsed once rather than once per predicate.
     """
-    parsed = raw.select(*keep, parse_json_object(text, schema).alias("doc"))
+    parsed = raw.select(*keep, doc.alias("doc"))
     return parsed.observe(
         f"parsed_records_{next(_observation_ids)}",
         F.count(F.lit(1)).alias("records"),
@@ -62,7 +62,7 @@ def normalize_events(raw: DataFrame, text_column: str = "value", keep: tuple[str
     """
     text = F.col(text_column).cast("string")
     # The fields are then cheap struct accesses of the parsed document.
-    parsed = _parse_records(raw, [F.col(c) for c in keep], text, RAW_DOCUMENT_PARSE_SCHEMA)
+    parsed = _parse_records(raw, [F.col(c) for c in keep], parse_event_json(text))
     return parsed.select(*[F.col(c) for c in keep], *normalize_columns(F.col("doc")))
 
 
@@ -73,7 +73,7 @@ def normalize_records(raw: DataFrame) -> DataFrame:
 
 def event_time_texts(raw: DataFrame) -> DataFrame:
     """``seq, dt_text, event_time`` for records whose ``meta.dt`` is a JSON string."""
-    parsed = _parse_records(raw, [F.col("seq")], F.col("value").cast("string"), RAW_DOCUMENT_PARSE_SCHEMA)
+    parsed = _parse_records(raw, [F.col("seq")], parse_event_json(F.col("value").cast("string")))
     rows = parsed.select("seq", json_string(F.col("doc")["meta"]["dt"]).alias("dt_text")).where(F.col("dt_text").isNotNull())
     return one_per_seq(rows).withColumn("event_time", parse_event_time("dt_text"))
 
@@ -97,7 +97,7 @@ def read_event_values(records: DataFrame, default_user_id: bool = False) -> Data
     With ``default_user_id`` an absent ``user_id`` becomes 0, as the consumer
     stores it.
     """
-    parsed = _parse_records(records, [F.col("seq")], F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA)
+    parsed = _parse_records(records, [F.col("seq")], parse_json_object(F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA))
     cols = flat_event_columns(F.col("doc"))
     if default_user_id:
         cols[3] = user_id_or_zero(cols[3]).alias("user_id")

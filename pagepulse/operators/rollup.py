@@ -66,13 +66,13 @@ def stats_from_counts(counts: DataFrame) -> DataFrame:
         .cast(entry_type)
         .alias("bot_entries"),
     )
-    both = F.array(
-        F.struct(F.lit(False).alias("bots_only"), F.map_from_entries("all_entries").alias("statistics")),
-        F.struct(F.lit(True).alias("bots_only"), F.map_from_entries("bot_entries").alias("statistics")),
-    )
-    return per_hour.select("time_start", F.inline(both)).select(
-        "time_start", add_hours("time_start", 1).alias("time_end"), "bots_only", "statistics"
+    maps = per_hour.select(
+        "time_start",
+        add_hours("time_start", 1).alias("time_end"),
+        F.map_from_entries("all_entries").alias("all_users"),
+        F.map_from_entries("bot_entries").alias("bots"),
     )
+    return stack_cohorts(maps, "all_users", "bots")
 
 
 def hourly_domain_stats(events: DataFrame, unique_seq: bool = False) -> DataFrame:
@@ -80,14 +80,17 @@ def hourly_domain_stats(events: DataFrame, unique_seq: bool = False) -> DataFram
     return stats_from_counts(hour_domain_counts(events, unique_seq))
 
 
-def stack_cohorts(all_users: DataFrame, bots_only: DataFrame) -> DataFrame:
-    """Stack per-hour all-users and bots-only maps into tagged rows.
+def stack_cohorts(hours: DataFrame, all_users: str, bots: str) -> DataFrame:
+    """Two tagged rows per hour from its all-users and bots-only map columns.
 
-    Both inputs have ``time_start, time_end, statistics``.
+    One pass: ``inline`` of a two-element array, rather than a union that would
+    read the hours twice.
     """
-    return all_users.withColumn("bots_only", F.lit(False)).unionByName(
-        bots_only.withColumn("bots_only", F.lit(True))
-    ).select("time_start", "time_end", "bots_only", "statistics")
+    both = F.array(
+        F.struct(F.lit(False).alias("bots_only"), F.col(all_users).alias("statistics")),
+        F.struct(F.lit(True).alias("bots_only"), F.col(bots).alias("statistics")),
+    )
+    return hours.select("time_start", "time_end", F.inline(both))
 
 
 def merge_hourly_stats(stats: DataFrame) -> DataFrame:

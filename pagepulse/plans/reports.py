@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagepulse.functions.nested import map_to_singletons
+from pagepulse.functions.nested import map_to_singletons, nest_records
 from pagepulse.functions.time import hour_label, report_bounds, ts_lit
 from pagepulse.operators.keyed import count_pages
 from pagepulse.operators.filters import filter_by_key, filter_time_range, filter_trailing_hours
@@ -25,11 +25,10 @@ from pagepulse.operators.validate import one_per_seq
 def domain_statistics(stats: DataFrame, as_of: dt.datetime | str | None = None, hours: int = 6) -> DataFrame:
     """Pages per domain for each complete hour of ``[H - hours, H)``, oldest first."""
     rows = filter_trailing_hours(stats.where(~F.col("bots_only")), as_of, hours)
-    return (
-        stats_to_counts(rows)
-        .select("time_start", "time_end", "domain", F.col("page_count").cast("long").alias("page_count"))
-        .orderBy("time_start", "domain")
+    counts = stats_to_counts(rows).select(
+        "time_start", "time_end", "domain", F.col("page_count").cast("long").alias("page_count")
     )
+    return order_by_hour(counts)
 
 
 def bot_statistics(stats: DataFrame, as_of: dt.datetime | str | None = None, hours: int = 6) -> DataFrame:
@@ -126,10 +125,9 @@ def domain_statistics_nested(stats: DataFrame, as_of: dt.datetime | str | None =
 def bot_statistics_nested(stats: DataFrame, as_of: dt.datetime | str | None = None, hours: int = 6) -> DataFrame:
     """Response shape of the bot report: one row with a sorted list of pairs."""
     start, end = report_bounds(as_of, hours)
-    pairs = bot_statistics(stats, as_of, hours).select(
-        F.struct("domain", F.col("created_by_bots").cast("long").alias("created_by_bots")).alias("p")
-    )
-    return pairs.agg(F.array_sort(F.collect_list("p")).alias("statistics")).select(
+    pairs = bot_statistics(stats, as_of, hours)
+    nested = nest_records(F.col("domain"), F.col("created_by_bots").cast("long").alias("created_by_bots"))
+    return pairs.agg(nested.alias("statistics")).select(
         hour_label(ts_lit(start)).alias("time_start"),
         hour_label(ts_lit(end)).alias("time_end"),
         "statistics",

@@ -25,6 +25,7 @@ from pagepulse.functions.time import add_hours, hour_floor
 from pagepulse.operators import keyed
 from pagepulse.operators.frames import land_feed_frames
 from pagepulse.operators.normalize import normalize_events, read_event_values
+from pagepulse.operators.rollup import stack_cohorts
 from pagepulse.operators.validate import one_per_seq, split_invalid, valid_events
 from pagepulse.plans.jobs import (
     KEYED_TABLES,
@@ -190,13 +191,13 @@ def stream_closed_hours(events: DataFrame, delay: str = WATERMARK_DELAY) -> Data
         .cast(entry_type)
         .alias("bot_entries"),
     )
-    both = F.array(
-        F.struct(F.lit(False).alias("bots_only"), F.map_from_entries("all_entries").alias("statistics")),
-        F.struct(F.lit(True).alias("bots_only"), F.map_from_entries("bot_entries").alias("statistics")),
-    )
-    return per_hour.select(
-        F.col("window.start").alias("time_start"), F.col("window.end").alias("time_end"), F.inline(both)
+    maps = per_hour.select(
+        F.col("window.start").alias("time_start"),
+        F.col("window.end").alias("time_end"),
+        F.map_from_entries("all_entries").alias("all_users"),
+        F.map_from_entries("bot_entries").alias("bots"),
     )
+    return stack_cohorts(maps, "all_users", "bots")
 
 
 def write_hourly_stats(stats: DataFrame, path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:

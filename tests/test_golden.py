@@ -115,3 +115,16 @@ def test_replayed_copies_count_once(spark, golden):
     repeated = golden.unionByName(golden.where("seq = 2").withColumn("seq", F.lit(99).cast("long")))
     counts = rollup.hourly_domain_counts(repeated).where((F.col("time_start") == F.lit(t(7))) & (F.col("domain") == "a"))
     assert counts.first().page_count == 4
+
+
+def test_small_helpers(spark, golden, tmp_path):
+    from pagepulse.functions.json import coerce_bot_flag
+    from pagepulse.sources.tables import scan_table
+
+    flags = spark.createDataFrame([('{"b": true}',), ('{"b": "false"}',), ('{"b": 1}',), ('{}',)], "t string")
+    got = [r.f for r in flags.select(coerce_bot_flag(F.variant_get(F.parse_json("t"), "$.b", "variant")).alias("f")).collect()]
+    assert got == [True, None, None, None]
+    path = str(tmp_path / "events")
+    golden.write.parquet(path)
+    assert scan_table(spark, path, ["seq", "domain"]).columns == ["seq", "domain"]
+    assert scan_table(spark, path).count() == 10
