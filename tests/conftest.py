@@ -44,7 +44,7 @@ def t(hh: int, mm: int = 0, ss: int = 0, day: int = 1) -> dt.datetime:
     return dt.datetime(2024, 1, day, hh, mm, ss, tzinfo=UTC)
 
 
-# Ten page creations on 2024-01-01: bounds of the report windows, a repeated
+# Ten page creations on 2024-01-01, made up for the tests: bounds of the report windows, a repeated
 # (domain, time) key, users without ids, a late arrival, a page rewritten,
 # idle hours and an hour still open at query time.
 GOLDEN = [

@@ -1,4 +1,7 @@
-"""Generated event sequences against plain-Python passes in arrival order."""
+"""Generated event sequences against plain-Python passes in arrival order.
+
+The events are made up by the generators.
+"""
 
 import datetime as dt
 

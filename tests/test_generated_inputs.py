@@ -1,4 +1,8 @@
-"""Generated inputs against plain-Python statements of the same rules."""
+"""Generated inputs against plain-Python statements of the same rules.
+
+All inputs are made up by the generators, including deliberately truncated
+and mutated JSON.
+"""
 
 import datetime as dt
 import json

@@ -32,6 +32,7 @@ def test_late_events_match_brute_force(spark, odd):
 
 def test_first_event_is_never_late_and_copies_are_one(spark):
     base = dt.datetime(2024, 1, 1, 12)
+    # Events made up for the test: a late arrival and a replayed copy.
     rows = [
         (1, base, "a", "u", 1, False, 1, "x"),
         (2, base - dt.timedelta(hours=3), "a", "u", 1, False, 2, "y"),

@@ -12,6 +12,8 @@ from pagepulse.operators.normalize import normalize_events
 from pagepulse.operators.validate import split_invalid, validate_events
 from pagepulse.schemas import EVENT_SCHEMA
 
+# A page-creation document made up for the test; the cases below corrupt it
+# on purpose.
 SAMPLE = {
     "meta": {"dt": "2024-01-01T06:00:00Z", "domain": "a", "request_id": "r1"},
     "performer": {"user_text": "ann", "user_id": 1, "user_is_bot": False},
@@ -46,6 +48,7 @@ def strict_json(text):
         return False
 
 
+# Well-formed and deliberately malformed JSON texts, made up for the test.
 JSON_CASES = [
     '{"a":1}', '{"a":1} xyz', "{'a':1}", "{a:1}", "NaN", "[NaN]", "01", "[1,]", '{"a":1,}',
     '"ok"', "true", "null", " 42 ", "", "   ", "1, 2", "1],[2", "{oops", '"\\x"', "-0", "1e5",
