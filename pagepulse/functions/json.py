@@ -21,8 +21,9 @@ def is_json_text(text: Column | str) -> Column:
     """True when ``text`` is exactly one well-formed JSON value of any kind.
 
     White space around the value is allowed. The variant parser rejects
-    malformed text (and objects with a repeated key) but ignores whatever
-    follows the first value, so the text is also placed in two arrays,
+    malformed text (and objects with a repeated key, unless the session sets
+    ``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does) but
+    ignores whatever follows the first value, so the text is also placed in two arrays,
     ``[text,0]`` and ``[0,text]``: each must hold exactly two elements. Text
     with anything after its value, or that closes the array early, fails at
     least one of them.

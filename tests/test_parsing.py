@@ -165,3 +165,15 @@ def test_missing_fields_in_declared_order(spark):
 def test_empty_strings_are_present(spark):
     df = spark.createDataFrame([(1, dt.datetime(2024, 1, 1), "", " ", 0, False, 1, "")], EVENT_SCHEMA)
     assert validate_events(df).first().is_valid
+
+
+def test_repeated_keys_with_the_recommended_setting(spark):
+    # Objects made up for the test: repeated keys are well-formed JSON.
+    texts = ['{"a":1,"a":2}', '{"a":{"b":1,"b":2}}', '{"a":1} x']
+    before = spark.conf.get("spark.sql.variant.allowDuplicateKeys")
+    try:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        df = spark.createDataFrame([(t,) for t in texts], "t string")
+        assert [r.ok for r in df.select(is_json_text("t").alias("ok")).collect()] == [True, True, False]
+    finally:
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", before)
