@@ -21,3 +21,15 @@ def test_run_writes_the_report(spark, sf001, tmp_path):
     assert main(["run", "list_domains", "--tables", sf001, "--out", out]) == 0
     assert os.path.isdir(out)
     assert spark.read.parquet(out).count() == 60
+
+
+def test_stream_normalizer_once_over_a_folder(spark, odd, tmp_path):
+    inbox, sink, checkpoint = (str(tmp_path / p) for p in ("inbox", "events", "cp"))
+    raw = spark.read.parquet(os.path.join(odd, "raw_messages.parquet"))
+    raw.write.parquet(inbox)
+    args = ["stream", "normalizer", "--source", inbox, "--sink", sink, "--checkpoint", checkpoint, "--once"]
+    assert main(args) == 0
+    published = spark.read.parquet(sink)
+    assert published.count() == raw.select("seq").distinct().count()
+    assert main(args) == 0
+    assert spark.read.parquet(sink).count() == published.count()
