@@ -1,4 +1,5 @@
-"""Batch writers: the five keyed tables.
+"""Batch jobs that write tables: the five keyed tables, the date-partitioned
+event table, reconciled hourly statistics, merge snapshots and compaction.
 
 Each table is written to its own folder, one ``batch_id`` subfolder per run.
 A batch whose folder is already committed (has Spark's ``_SUCCESS`` marker) is
