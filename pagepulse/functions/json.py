@@ -9,8 +9,8 @@ from pyspark.sql import types as T
 from pagepulse.functions.time import EVENT_TIME_JSON_FORMAT
 from pagepulse.schemas import EVENT_COLUMNS, RAW_DOCUMENT_PARSE_SCHEMA
 
-# Reader options: strict JSON only (no single-quoted strings).
-STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+# Reader options: JSON as the standard has it, without single-quoted strings or NaN.
+STRICT_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c: Column | str) -> Column:
@@ -20,23 +20,18 @@ def _col(c: Column | str) -> Column:
 def is_json_text(text: Column | str) -> Column:
     """True when ``text`` is exactly one well-formed JSON value of any kind.
 
-    White space around the value is allowed. The variant parser rejects
-    malformed text (and objects with a repeated key, unless the session sets
-    ``spark.sql.variant.allowDuplicateKeys``, as ``build_session`` does) but
-    ignores whatever follows the first value, so the text is also placed in two arrays,
-    ``[text,0]`` and ``[0,text]``: each must hold exactly two elements. Text
+    White space around the value is allowed. The text is placed in two arrays,
+    ``[text,0]`` and ``[0,text]``, and each must hold exactly two elements: text
     with anything after its value, or that closes the array early, fails at
     least one of them.
     """
     text = _col(text)
-    before = F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]")))
-    after = F.json_array_length(F.concat(F.lit("[0,"), text, F.lit("]")))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & (before == 2) & (after == 2), F.lit(False))
 
+    def elements(*parts) -> Column:
+        return F.size(F.from_json(F.concat(*parts), "array<string>", STRICT_JSON_OPTIONS))
 
-def looks_like_object(text: Column | str) -> Column:
-    """Cheap guard: the text, trimmed of JSON white space, ends with '}'."""
-    return F.rtrim(_col(text), F.lit(" \t\r\n")).endswith("}")
+    before, after = elements(F.lit("["), text, F.lit(",0]")), elements(F.lit("[0,"), text, F.lit("]"))
+    return F.coalesce((before == 2) & (after == 2), F.lit(False))
 
 
 def json_string(value: Column) -> Column:
@@ -61,9 +56,14 @@ def coerce_bot_flag(flag: Column | str) -> Column:
 
 
 def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
-    """Parse JSON object text into ``schema``; non-object text gives null fields."""
+    """Parse JSON object text into ``schema``; any other text gives null fields.
+
+    The text is read as the only element of an array, which rules out anything
+    after the object.
+    """
     text = _col(text)
-    return F.when(looks_like_object(text), F.from_json(text, schema, STRICT_JSON_OPTIONS))
+    parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 1), parsed[0])
 
 
 def encode_event_json(columns: list[str] | None = None) -> Column:

@@ -15,8 +15,8 @@ MICROS_PER_HOUR = 3_600_000_000
 MICROS_PER_DAY = 86_400_000_000
 
 # ISO-8601 date-time accepted for event times: date, 'T', hh:mm:ss, an optional
-# fraction of up to nine digits, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+# fraction (digits beyond the ninth have no effect), then 'Z' or a +hh:mm / -hh:mm offset.
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})$"
 ISO_DATETIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS]XXX"
 
 # Layout of event times on the flat event topic, e.g. 2025-02-01T00:02:03.000Z.
@@ -36,7 +36,7 @@ def parse_event_time(text: Column | str) -> Column:
     text = _col(text)
     return F.when(
         text.rlike(ISO_DATETIME_PATTERN),
-        F.try_to_timestamp(text, F.lit(ISO_DATETIME_FORMAT)),
+        F.try_to_timestamp(F.regexp_replace(text, r"(\.\d{9})\d+", "$1"), F.lit(ISO_DATETIME_FORMAT)),
     )
 
 

@@ -1,24 +1,25 @@
 """Batch jobs that write tables: the five keyed tables, the date-partitioned
 event table, reconciled hourly statistics, merge snapshots and compaction.
 
-Each table is written to its own folder, one ``batch_id`` subfolder per run.
-A batch whose folder is already committed (has Spark's ``_SUCCESS`` marker) is
-not written again, so retrying a batch changes nothing; only a partial folder
-left by a failed attempt of the same batch is replaced. The winning ``seq`` is
-stored with each row, and readers reduce all batches to the latest row per key.
+Each table has its own folder. Every batch is written to ``run=<run>/batch_id=<n>``
+in it, where the run is the streaming query, or a new one for each batch job, so
+that no write hides another and a retried streaming batch replaces what it left.
+The winning ``seq`` is stored with each row, and readers reduce all batches to
+the latest row per key.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.time import hour_floor, report_bounds, to_utc, utc_date
-from pagepulse.operators import keyed, lateness, rollup
+from pagepulse.operators import keyed, rollup
 from pagepulse.operators.normalize import normalize_records
 from pagepulse.operators.validate import split_invalid, valid_events, validate_events
 from pagepulse.plans import reports
@@ -35,28 +36,34 @@ KEYS = {
 }
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` completed (its ``_SUCCESS`` marker exists)."""
-    jvm = spark.sparkContext._jvm
-    marker = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+def current_run(spark: SparkSession) -> str:
+    """The id of the streaming query whose batch is being written, or a new id outside of one."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or str(uuid.uuid4())
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, partition_by: list[str] | None = None, sort_by: list[str] | None = None) -> None:
-    """Write ``df`` as the ``batch_id`` folder of ``table_dir``, once.
-
-    A streaming batch is replayed with the same data under the same id, so a
-    committed folder already holds the right rows and is left as it is.
-    """
-    path = os.path.join(table_dir, f"batch_id={batch_id}")
-    if is_committed(df.sparkSession, path):
-        return
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("overwrite")
+def lay_out(df: DataFrame, partition_by: list[str] | None, sort_by: list[str] | None) -> DataFrame:
+    """``df`` with each partition value in few tasks, and sorted as its files shall be."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    order = [*(partition_by or []), *(sort_by or [])]  # a partitioned write would sort again by anything else
+    return df.sortWithinPartitions(*order) if order else df
+
+
+def write_batch(
+    df: DataFrame,
+    table_dir: str,
+    batch_id: int,
+    partition_by: list[str] | None = None,
+    sort_by: list[str] | None = None,
+    run: str | None = None,
+) -> str:
+    """Write ``df`` as one batch of the table and return its folder."""
+    path = os.path.join(table_dir, f"run={run or current_run(df.sparkSession)}", f"batch_id={batch_id}")
+    writer = lay_out(df, partition_by, sort_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    return path
 
 
 def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
@@ -70,8 +77,8 @@ def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
     """
     spark = valid.sparkSession
     timeline_dir = os.path.join(root, "domain")
-    write_batch(keyed.domain_timeline(valid), timeline_dir, batch_id, sort_by=["domain", "time"])
-    timeline = spark.read.parquet(os.path.join(timeline_dir, f"batch_id={batch_id}"))
+    written = write_batch(keyed.domain_timeline(valid), timeline_dir, batch_id, sort_by=["domain", "time"])
+    timeline = spark.read.parquet(written)
     index = timeline.select("time", "domain", "page_id", "user_is_bot", "seq").withColumn("time_date", utc_date("time"))
     write_batch(index, os.path.join(root, "hour"), batch_id, ["time_date"], ["time", "domain"])
     write_batch(keyed.distinct_domains(timeline), os.path.join(root, "domains"), batch_id)
@@ -79,14 +86,14 @@ def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
     write_batch(keyed.page_catalog(valid), os.path.join(root, "page_by_id"), batch_id, sort_by=["domain", "page_id"])
 
 
-def write_keyed_tables(events: DataFrame, root: str, batch_id: int = 0) -> None:
-    """Fan valid events out to the five keyed tables under ``root``."""
-    write_keyed_batch(valid_events(events), root, batch_id)
+def write_keyed_tables(events: DataFrame, root: str) -> None:
+    """Fan valid events out to the five keyed tables under ``root``, beside what they hold."""
+    write_keyed_batch(valid_events(events), root, 0)
 
 
 def read_keyed_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """A keyed table as of now: the latest row per key across all batches."""
-    rows = spark.read.parquet(os.path.join(root, name)).drop("batch_id", "time_date")
+    rows = spark.read.parquet(os.path.join(root, name)).drop("run", "batch_id", "time_date")
     if name == "domains":
         return rows.distinct()
     return keyed.reduce_latest(rows, KEYS[name])
@@ -133,39 +140,43 @@ def reconcile_hours(stats: DataFrame, events: DataFrame, hours: DataFrame, date_
     return kept.unionByName(recomputed)
 
 
-def reconcile_late_stats(stats: DataFrame, events: DataFrame, delay_minutes: int = 10, date_column: str | None = None) -> DataFrame:
+def reconcile_late_stats(stats: DataFrame, events: DataFrame, date_column: str | None = None) -> DataFrame:
     """Correct a streamed stats table for the events its watermark dropped.
 
-    Only the closed hours that hold late events are recomputed; the others
-    keep the rows the stream wrote.
+    Only the hours whose streamed totals differ from those of the events are
+    recomputed, so it does not matter in which order or batches the stream got
+    its events; the other hours keep the rows the stream wrote.
     """
-    late_hours = lateness.late_events(events, delay_minutes).select(hour_floor("event_time").alias("time_start"))
-    return reconcile_hours(stats, events, late_hours, date_column)
+    summed = F.aggregate(F.map_values("statistics"), F.lit(0).cast("long"), lambda total, n: total + n)
+    streamed = stats.where(~F.col("bots_only")).select("time_start", summed.alias("streamed"))
+    counted = rollup.hourly_domain_counts(events).groupBy("time_start").agg(F.sum("page_count").alias("counted"))
+    both = counted.join(streamed, "time_start", "left")
+    return reconcile_hours(stats, events, both.where(~F.col("counted").eqNullSafe(F.col("streamed"))), date_column)
 
 
 # Event table ------------------------------------------------------------------
 
 
-def write_event_table(valid: DataFrame, table_dir: str, batch_id: int = 0) -> None:
+def write_event_table(valid: DataFrame, table_dir: str, batch_id: int) -> None:
     """Append one batch of valid events to the table partitioned by UTC event date."""
     rows = valid.withColumn("event_date", utc_date("event_time"))
     write_batch(rows, table_dir, batch_id, ["event_date"], ["event_time"])
 
 
-def ingest_raw_batch(raw: DataFrame, table_dir: str, quarantine_dir: str, batch_id: int = 0) -> None:
+def ingest_raw_batch(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
     """Raw topic records to the event table (one row per message) and the quarantine."""
     events = normalize_records(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         valid, rejected = split_invalid(events)
-        write_event_table(valid, table_dir, batch_id)
-        write_batch(rejected, quarantine_dir, batch_id)
+        write_event_table(valid, table_dir, 0)
+        write_batch(rejected, quarantine_dir, 0)
     finally:
         events.unpersist()
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     """The event table; it holds one row per message, so counts need no de-duplication."""
-    return spark.read.parquet(table_dir).drop("batch_id")
+    return spark.read.parquet(table_dir).drop("run", "batch_id")
 
 
 def event_table_window(table: DataFrame, start, end) -> DataFrame:
@@ -204,9 +215,7 @@ def write_snapshot(df: DataFrame, path: str, partition_by: list[str] | None = No
     reads, so rerunning it with the same inputs writes the same rows. An
     existing ``path`` is an error, never replaced.
     """
-    if sort_by:
-        df = df.sortWithinPartitions(*sort_by)
-    writer = df.write.mode("errorifexists")
+    writer = lay_out(df, partition_by, sort_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -132,3 +132,23 @@ def bot_statistics_nested(stats: DataFrame, as_of: dt.datetime | str | None = No
         hour_label(ts_lit(end)).alias("time_end"),
         "statistics",
     )
+
+
+def top_users_nested(events: DataFrame, as_of: dt.datetime | str | None = None, k: int = 20) -> DataFrame:
+    """Response shape of the top users: labels instead of times."""
+    top = top_users(events, as_of, k)
+    return top.withColumns({name: hour_label(name) for name in ("time_start", "time_end")})
+
+
+def list_domains_nested(events: DataFrame) -> DataFrame:
+    """Response shape of the domain list: one row with all domains in order."""
+    return events.agg(F.array_sort(F.collect_set("domain")).alias("domains"))
+
+
+def pages_by_user_nested(events: DataFrame, user_id: int) -> DataFrame:
+    """Response shape of a user's pages: one row with the list in time order."""
+    entry = F.struct("time", "seq", "page_id", "page_title")
+    pages = pages_by_user(events, user_id).agg(F.array_sort(F.collect_list(entry)).alias("pages"))
+    shaped = F.transform("pages", lambda page: F.struct(page["page_id"], page["page_title"], page["time"]))
+    named = shaped.cast("array<struct<page_id:bigint,page_title:string,time:timestamp>>")
+    return pages.select(F.lit(user_id).cast("long").alias("user_id"), named.alias("pages"))

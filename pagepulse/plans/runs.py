@@ -85,7 +85,7 @@ def run_reconcile_late_events(spark: SparkSession, tables_dir: str, delay_minute
 
     ev = events(spark, tables_dir)
     streamed = run_stream_closed_hours(spark, tables_dir)
-    fixed = jobs.reconcile_late_stats(streamed, ev, delay_minutes)
+    fixed = jobs.reconcile_late_stats(streamed, ev)
     closed = fixed.where(F.col("time_end") <= closed_hour_limit(ev, delay_minutes))
     return jobs.write_snapshot(closed, os.path.join(work_dir(spark, "reconciled_stats"), "stats"))
 
@@ -345,3 +345,15 @@ def run_feed_frames_to_events(spark: SparkSession, tables_dir: str) -> DataFrame
     valid, rejected = frames_to_events(feed_frames(spark, tables_dir))
     write_snapshot(rejected, os.path.join(work_dir(spark, "frames_quarantine"), "rejected"))
     return valid
+
+
+def run_top_users_nested(spark: SparkSession, tables_dir: str, as_of=AS_OF, k: int = 20) -> DataFrame:
+    return reports.top_users_nested(events(spark, tables_dir), as_of, k)
+
+
+def run_list_domains_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.list_domains_nested(events(spark, tables_dir))
+
+
+def run_pages_by_user_nested(spark: SparkSession, tables_dir: str, user_id: int = USER_ID) -> DataFrame:
+    return reports.pages_by_user_nested(events(spark, tables_dir), user_id)

@@ -1,19 +1,15 @@
 """Streaming jobs: normaliser, ingest, consumer and stateful views.
 
-Replayed copies (same ``seq``) are dropped with bounded state, using an
-arrival clock as the watermark of the de-duplication: a copy arriving within
-the replay horizon of the newest record is matched against state, and one
-older than that is a replay by definition and is dropped as late.
-
-* Topic records carry ``message_time``, the time the topic appended them, and
-  a replay repeats it; it is the clock for topic streams
-  (``TOPIC_REPLAY_HORIZON``).
-* Landed event files carry only ``seq``, which is itself the arrival order;
-  it is the clock for event streams (``REPLAY_HORIZON`` seq units).
+A topic in Kafka hands each committed offset out once, so its records are taken
+as they come. A folder may deliver a record again, with the same ``seq``; every
+``seq`` that was taken is kept in the state store, so that a copy is recognised
+however late it comes and no new record is taken for one. That state grows by
+one number per record. The RocksDB store keeps it on disk.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark import StorageLevel
@@ -35,32 +31,20 @@ from pagepulse.plans.jobs import (
     write_keyed_batch,
 )
 from pagepulse.streaming.sinks import start_file_sink, topic_records
-from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_frame_stream, read_topic_stream
-
-# How far behind the newest record (in seq units) a replayed copy may arrive
-# and still be recognised from state.
-REPLAY_HORIZON = 100_000_000
-TOPIC_REPLAY_HORIZON = "24 hours"
-# The arrival clock starts one day after the epoch: Spark treats a row at or
-# before the initial (zero) watermark as late.
-ARRIVAL_CLOCK_OFFSET = 86_400_000_000
+from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, is_folder, read_frame_stream, read_topic_stream
+
 WATERMARK_DELAY = "10 minutes"
 
 
-def drop_replays(stream: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> DataFrame:
-    """One row per ``seq`` of an event stream; ``seq`` is the arrival clock."""
-    arrival = F.timestamp_micros(F.col("seq") + F.lit(ARRIVAL_CLOCK_OFFSET))
-    return (
-        stream.withColumn("arrival", arrival)
-        .withWatermark("arrival", f"{int(replay_horizon)} microseconds")
-        .dropDuplicatesWithinWatermark(["seq"])
-        .drop("arrival")
-    )
+def drop_copies(records: DataFrame) -> DataFrame:
+    """One row per ``seq``, whenever its copies arrive."""
+    return records.dropDuplicates(["seq"])
 
 
-def drop_topic_replays(records: DataFrame, horizon: str = TOPIC_REPLAY_HORIZON) -> DataFrame:
-    """One row per ``seq`` of a topic stream; ``message_time`` is the arrival clock."""
-    return records.withWatermark("message_time", horizon).dropDuplicatesWithinWatermark(["seq"])
+def read_new_records(spark: SparkSession, source: KafkaTopic | ParquetFolder) -> DataFrame:
+    """Topic records from the earliest offset, each once."""
+    records = read_topic_stream(spark, source)
+    return records if isinstance(source, KafkaTopic) else drop_copies(records)
 
 
 def _trigger(writer, trigger_once: bool):
@@ -105,11 +89,6 @@ def start_producer(
 # Normaliser ------------------------------------------------------------------
 
 
-def stream_normalize(records: DataFrame, horizon: str = TOPIC_REPLAY_HORIZON) -> DataFrame:
-    """Raw topic records to ``seq`` plus the seven event columns; nothing dropped but replays."""
-    return normalize_events(drop_topic_replays(records, horizon))
-
-
 def write_event_stream(events: DataFrame, sink: KafkaTopic | str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Publish each flat event as compact JSON with a null key, null fields left out."""
     return start_topic_sink(topic_records(events), sink, checkpoint, trigger_once)
@@ -128,7 +107,7 @@ def start_normalizer(
     trigger_once: bool = True,
 ) -> StreamingQuery:
     """Read raw records from the earliest offset, publish flat JSON events."""
-    events = stream_normalize(read_topic_stream(spark, source))
+    events = normalize_events(read_new_records(spark, source))
     return write_event_stream(events, sink, checkpoint, trigger_once)
 
 
@@ -145,10 +124,10 @@ def start_ingest(
 ) -> StreamingQuery:
     """Raw records to the event table, partitioned by event date; invalid ones quarantined.
 
-    Each micro-batch writes its own ``batch_id`` folder in both outputs once,
-    so a retried batch never appends twice.
+    Each micro-batch has its own folder in both outputs, which a retry of the
+    batch writes anew.
     """
-    events = stream_normalize(read_topic_stream(spark, source))
+    events = normalize_events(read_new_records(spark, source))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -254,7 +233,7 @@ def start_consumer(
 
 def read_rejected(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined records, one per message."""
-    return one_per_seq(spark.read.parquet(os.path.join(root, "rejected")).drop("batch_id"))
+    return one_per_seq(spark.read.parquet(os.path.join(root, "rejected")).drop("run", "batch_id"))
 
 
 def consumer_table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -266,7 +245,7 @@ def consumer_table_counts(spark: SparkSession, root: str) -> DataFrame:
         for name in KEYED_TABLES
     ]
     stats_dir = os.path.join(root, "hourly_domain_stats")
-    if os.path.isdir(stats_dir) or "://" in stats_dir:
+    if is_folder(spark, stats_dir):
         stats = spark.read.parquet(stats_dir).agg(F.count(F.lit(1)).alias("row_count"))
         parts.append(stats.select(F.lit("hourly_domain_stats").alias("table_name"), "row_count"))
     rejected = read_rejected(spark, root).agg(F.count(F.lit(1)).alias("row_count"))
@@ -280,9 +259,9 @@ def consumer_table_counts(spark: SparkSession, root: str) -> DataFrame:
 # Stateful views ------------------------------------------------------------------------
 
 
-def stream_hourly_counts(events: DataFrame, replay_horizon: int = REPLAY_HORIZON) -> DataFrame:
+def stream_hourly_counts(events: DataFrame) -> DataFrame:
     """Counts per hour and domain, all users and bots, in update mode (no event-time watermark)."""
-    rows = drop_replays(valid_events(events), replay_horizon)
+    rows = drop_copies(valid_events(events))
     return (
         rows.select(hour_floor("event_time").alias("time_start"), "domain", "user_is_bot")
         .groupBy("time_start", "domain")
@@ -305,7 +284,7 @@ def start_update_sink(df: DataFrame, table_dir: str, checkpoint: str, trigger_on
     """Update mode into batch folders; read back with ``latest_version``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, table_dir, batch_id)
+        write_batch(batch.withColumn("written_at", F.lit(dt.datetime.now(dt.timezone.utc))), table_dir, batch_id)
 
     writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_once).start()

@@ -27,7 +27,7 @@ def run_land_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer: JSON message frames landed on the raw topic; returns ``seq, value``."""
     out = work_dir(spark, "land_feed_frames")
     sink = os.path.join(out, "raw")
-    q = jobs.start_producer(spark, parquet_table_source(tables_dir, "feed_frames"), sink, os.path.join(out, "checkpoint"))
+    q = jobs.start_producer(spark, parquet_table_source(spark, tables_dir, "feed_frames"), sink, os.path.join(out, "checkpoint"))
     await_query(q)
     return spark.read.parquet(sink).select("seq", F.col("value").cast("string").alias("value"))
 
@@ -35,7 +35,7 @@ def run_land_feed_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_read_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records from the earliest offset, payload as text, replays dropped."""
     out = work_dir(spark, "read_raw_stream")
-    records = jobs.drop_topic_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "raw_messages")))
+    records = jobs.drop_copies(read_topic_stream(spark, parquet_table_source(spark, tables_dir, "raw_messages")))
     rows = records.select("seq", "topic_part", "topic_offset", "message_time", F.col("value").cast("string").alias("value"))
     await_query(start_file_sink(rows, os.path.join(out, "records"), os.path.join(out, "checkpoint")))
     return spark.read.parquet(os.path.join(out, "records"))
@@ -50,7 +50,7 @@ def run_normalize_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normaliser end to end; the result is the published stream read back."""
     out = work_dir(spark, "normalize_raw_stream")
     sink = os.path.join(out, "events")
-    q = jobs.start_normalizer(spark, parquet_table_source(tables_dir, "raw_messages"), sink, os.path.join(out, "checkpoint"))
+    q = jobs.start_normalizer(spark, parquet_table_source(spark, tables_dir, "raw_messages"), sink, os.path.join(out, "checkpoint"))
     await_query(q)
     return published_events(spark, sink)
 
@@ -59,7 +59,7 @@ def run_ingest_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest raw records into the date-partitioned event table; returns the table."""
     out = work_dir(spark, "ingest_raw_messages")
     table, quarantine = os.path.join(out, "events"), os.path.join(out, "quarantine")
-    q = jobs.start_ingest(spark, parquet_table_source(tables_dir, "raw_messages"), table, quarantine, os.path.join(out, "checkpoint"))
+    q = jobs.start_ingest(spark, parquet_table_source(spark, tables_dir, "raw_messages"), table, quarantine, os.path.join(out, "checkpoint"))
     await_query(q)
     return read_event_table(spark, table).select("seq", *SEVEN, "event_date")
 
@@ -67,7 +67,7 @@ def run_ingest_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flat event records read back into seven typed columns."""
     out = work_dir(spark, "read_event_stream")
-    records = jobs.drop_topic_replays(read_topic_stream(spark, parquet_table_source(tables_dir, "event_messages")))
+    records = jobs.drop_copies(read_topic_stream(spark, parquet_table_source(spark, tables_dir, "event_messages")))
     await_query(start_file_sink(read_event_values(records), os.path.join(out, "events"), os.path.join(out, "checkpoint")))
     return spark.read.parquet(os.path.join(out, "events"))
 
@@ -76,13 +76,13 @@ def run_consume_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer in one trigger; returns each written table's row count."""
     out = work_dir(spark, "consume_event_stream")
     root = os.path.join(out, "tables")
-    for q in jobs.start_consumer(spark, parquet_table_source(tables_dir, "event_messages"), root, os.path.join(out, "checkpoint")):
+    for q in jobs.start_consumer(spark, parquet_table_source(spark, tables_dir, "event_messages"), root, os.path.join(out, "checkpoint")):
         await_query(q)
     return jobs.consumer_table_counts(spark, root)
 
 
 def _page_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_event_table_stream(spark, parquet_table_source(tables_dir, "page_creations"))
+    return read_event_table_stream(spark, parquet_table_source(spark, tables_dir, "page_creations"))
 
 
 def run_stream_closed_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -117,7 +117,7 @@ def run_stream_page_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = os.path.join(out, "page_by_id")
     q = jobs.start_page_catalog(_page_events(spark, tables_dir), table, os.path.join(out, "checkpoint"))
     await_query(q)
-    return reduce_latest(spark.read.parquet(table).drop("batch_id"), ["domain", "page_id"])
+    return reduce_latest(spark.read.parquet(table).drop("run", "batch_id"), ["domain", "page_id"])
 
 
 def run_stream_distinct_domains(spark: SparkSession, tables_dir: str) -> DataFrame:

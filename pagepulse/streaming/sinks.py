@@ -1,28 +1,23 @@
 """Idempotent sinks and their readers.
 
 ``foreachBatch`` runs at least once per micro-batch. Writers therefore use a
-folder named after the batch id and write it once: a retried batch finds its
-folder committed and adds nothing. Readers take the union of
-all batch folders and resolve it (latest row per key, or one row per seq).
+folder named after the streaming query and the batch, and a retried batch
+writes its folder anew. Readers take the union of all batch folders and
+resolve it (latest row per key, or one row per seq).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagepulse.functions.json import encode_event_json
 
 
-def read_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """All batch folders of a table; ``batch_id`` comes from the folder names."""
-    return spark.read.parquet(table_dir)
-
-
-def latest_version(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
-    """Per key, the row written by the latest batch (update-mode outputs)."""
-    values = [c for c in rows.columns if c not in keys and c != order]
+def latest_version(rows: DataFrame, keys: list[str], order: str = "written_at") -> DataFrame:
+    """Per key, the row written last (update-mode outputs)."""
+    values = [c for c in rows.columns if c not in [*keys, order, "run", "batch_id"]]
     w = F.max_by(F.struct(*values), order).alias("w")
     return rows.groupBy(*keys).agg(w).select(*keys, *[F.col(f"w.{c}").alias(c) for c in values])
 

@@ -147,14 +147,47 @@ def test_compaction_keeps_the_tables(spark, tmp_path):
     assert users == {0: "P6", 1: "P9", 2: "P7", 3: "P8"}
 
 
-def test_a_committed_batch_is_not_written_again(spark, tmp_path):
+def test_each_batch_job_adds_to_a_table(spark, tmp_path):
     from pagepulse.plans.jobs import write_batch
 
     table = str(tmp_path / "t")
-    first = spark.createDataFrame([(1, "a")], "k long, v string")
-    write_batch(first, table, 0)
-    write_batch(spark.createDataFrame([(2, "b")], "k long, v string"), table, 0)
-    assert [tuple(r) for r in spark.read.parquet(table).select("k", "v").collect()] == [(1, "a")]
+    for row in [(1, "a")], [(2, "b")]:
+        write_batch(spark.createDataFrame(row, "k long, v string"), table, 0)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).select("k", "v").collect()) == [(1, "a"), (2, "b")]
+
+
+def test_old_records_in_a_later_delivery_are_new(spark, tmp_path):
+    inbox, out = str(tmp_path / "inbox"), str(tmp_path / "out")
+    source = ParquetFolder(inbox)
+    far = 10**12
+    first = [(far + row[0], *row[1:]) for row in GOLDEN[:2]]
+    for number, rows in enumerate([first, [*GOLDEN[:3], first[0]]], 1):  # the last is a copy
+        deliver(spark, inbox, number, rows)
+        counts = jobs.stream_hourly_counts(read_event_table_stream(spark, source))
+        await_query(jobs.start_update_sink(counts, os.path.join(out, "counts"), os.path.join(out, "cp")))
+    got = latest_version(spark.read.parquet(os.path.join(out, "counts")), ["time_start", "domain"])
+    assert sum(row.page_count for row in got.collect()) == 5
+
+
+def test_a_new_checkpoint_on_the_same_table_loses_nothing(spark, tmp_path):
+    from pagepulse.operators.keyed import reduce_latest
+
+    inbox, table = str(tmp_path / "inbox"), str(tmp_path / "pages")
+    for number, rows in enumerate([GOLDEN[:4], GOLDEN[4:]], 1):
+        folder = f"{inbox}{number}"
+        deliver(spark, folder, 1, rows)
+        stream = read_event_table_stream(spark, ParquetFolder(folder))
+        await_query(jobs.start_page_catalog(stream, table, str(tmp_path / f"cp{number}")))
+    pages = reduce_latest(spark.read.parquet(table).drop("run", "batch_id"), ["domain", "page_id"])
+    assert pages.count() == 9
+
+
+def test_folder_tables_are_read_by_path_and_by_uri(spark, tmp_path):
+    from pagepulse.streaming.sources import parquet_table_source
+
+    (tmp_path / "t.parquet").mkdir()
+    for root in str(tmp_path), f"file:{tmp_path}":
+        assert parquet_table_source(spark, root, "t") == ParquetFolder(f"{root}/t.parquet")
 
 
 def test_update_mode_emits_only_changed_groups(spark, tmp_path):
