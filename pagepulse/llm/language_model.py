@@ -26,6 +26,8 @@ import uuid
 from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +38,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.llm.elias_fano import U64, EliasFano
-from pagepulse.llm.storage import cut_lineage
+from pagepulse.llm.storage import write_table
 from pagepulse.session import work_dir
 from pagepulse.sources.tables import read_table
 
@@ -129,6 +131,8 @@ class Level:
     def values(self, name: str, place: np.ndarray) -> np.ndarray:
         """The stored ``name`` at each place."""
         result = np.zeros(len(place), dtype=np.float64)
+        if len(self.sizes) == 1:
+            return np.asarray(self.array(0, name))[place].astype(np.float64)
         for shard, group in self._split(self.offsets[:-1], place) if self.sizes else []:
             result[group] = self.array(shard, name)[place[group] - self.offsets[shard]]
         return result
@@ -146,19 +150,32 @@ class Level:
         return self.counted_before(place + 1) - self.counted_before(place)
 
 
+class Chunk(NamedTuple):
+    """The tokens of several texts in a row, and how many each text has."""
+
+    tokens: list[bytes]
+    sizes: np.ndarray
+
+    @property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.sizes) - self.sizes
+
+
 def _token_chunks(texts):
-    """Lists of the texts' words, for about ``CHUNK_CHARS`` at a time."""
-    chunk, size = [], 0
+    """The tokens of ``texts``, about ``CHUNK_CHARS`` characters at a time."""
+    tokens, sizes, chars = [], [], 0
     for text in texts:
-        words = (text.as_py() or "").encode().lower().split()  # bytes: only A-Z change, only ASCII white space splits
-        words.append(END)
-        chunk.append(words)
-        size += sum(map(len, words))
-        if size > CHUNK_CHARS:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
+        data = (text.as_py() or "").encode()
+        words = data.lower().split()  # bytes: only A-Z change, only ASCII white space splits
+        tokens += words
+        tokens.append(END)
+        sizes.append(len(words) + 1)
+        chars += len(data)
+        if chars > CHUNK_CHARS:
+            yield Chunk(tokens, np.array(sizes))
+            tokens, sizes, chars = [], [], 0
+    if sizes:
+        yield Chunk(tokens, np.array(sizes))
 
 
 def _hashes(words: list[bytes]) -> np.ndarray:
@@ -183,22 +200,31 @@ class NgramModel:
     def training_tokens(self) -> int:
         return sum(self.levels[0].totals)
 
-    def places(self, chunk: list[list[bytes]]) -> np.ndarray:
-        """The places in level 1 of all words of ``chunk``, in a row; -1 for unknown words."""
-        new = list(set().union(*chunk).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known, new = {}, list(set().union(*chunk))
-        place, found = self.levels[0].search(_hashes(new))
-        self.known.update(zip(new, np.where(found, place, -1).tolist()))
-        return np.concatenate([np.fromiter(map(self.known.__getitem__, t), dtype=np.int64, count=len(t)) for t in chunk])
-
-    def sequences(self, words: np.ndarray, starts: np.ndarray, length: int) -> list[np.ndarray]:
-        """Per length up to ``length``, the place of the sequence that ends at each word; -1 if it is not stored."""
-        end = self.known[END]
+    def places(self, tokens: list[bytes]) -> np.ndarray:
+        """The places in level 1 of ``tokens``; -1 for unknown words."""
+        place = np.fromiter(map(self.known.get, tokens, repeat(-2)), dtype=np.int64, count=len(tokens))
+        missed = np.flatnonzero(place == -2)
+        if len(missed):
+            new = list({tokens[k] for k in missed.tolist()})
+            at, found = self.levels[0].search(_hashes(new))
+            met = dict(zip(new, np.where(found, at, -1).tolist()))
+            place[missed] = [met[tokens[k]] for k in missed.tolist()]
+            if len(self.known) + len(met) > KNOWN_WORDS:
+                self.known.clear()
+            self.known.update(met)
+        return place
+
+    def contexts(self, places: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+        """The place of the sequence of ``length`` before each word; a text's first word follows an end mark."""
+        before = np.r_[-1, places[:-1]]
+        before[starts] = places[-1] if length == 1 else -1  # every text ends with an end mark
+        return before
+
+    def sequences(self, words: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+        """Per length, the place of the sequence that ends at each word; -1 if it is not stored."""
         places = [words]
-        for k in range(1, length):
-            before = np.r_[-1, places[-1][:-1]]
-            before[starts] = end if k == 1 else -1
+        for k in range(1, len(self.levels)):
+            before = self.contexts(places[-1], starts, k)
             # A sequence that occurs often enough ends with a shorter one that does.
             asked = np.flatnonzero((before >= 0) & (places[-1] >= 0))
             numbers, which = np.unique(self._join(before[asked], words[asked]), return_inverse=True)
@@ -211,32 +237,30 @@ class NgramModel:
     def _join(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
         return context.astype(U64) * U64(self.vocabulary) + word.astype(U64)
 
-    def longer(self, chunk: list[list[bytes]]) -> np.ndarray:
+    def longer(self, chunk: Chunk) -> np.ndarray:
         """The numbers, for the next level, of all sequences in ``chunk`` that can occur often enough."""
-        words, starts = self.places(chunk), np.cumsum([0, *map(len, chunk[:-1])])
-        places = self.sequences(words, starts, len(self.levels))
-        before = np.r_[-1, places[-1][:-1]]
-        before[starts] = self.known[END] if len(self.levels) == 1 else -1
-        use = (before >= 0) & (places[-1] >= 0)
+        words = self.places(chunk.tokens)
+        ending = self.sequences(words, chunk.starts)[-1]
+        before = self.contexts(ending, chunk.starts, len(self.levels))
+        use = (before >= 0) & (ending >= 0)
         return self._join(before[use], words[use])
 
-    def score(self, chunk: list[list[bytes]]) -> list[np.ndarray]:
+    def score(self, chunk: Chunk) -> list[np.ndarray]:
         """Per text: tokens, known tokens, and its log10 probability by single words and by the model."""
-        sizes = np.fromiter(map(len, chunk), dtype=np.int64)
-        words, starts = self.places(chunk), np.cumsum(sizes) - sizes
-        distinct, which = np.unique(words, return_inverse=True)
-        counts = np.where(distinct >= 0, self.levels[0].counts(np.maximum(distinct, 0)), 0)
-        single = ((counts + 1) / (self.training_tokens + self.vocabulary + 1))[which]
+        words, starts = self.places(chunk.tokens), chunk.starts
+        known = words >= 0
+        counts = np.zeros(len(words))
+        counts[known] = self.levels[0].counts(words[known])
+        single = (counts + 1) / (self.training_tokens + self.vocabulary + 1)
         probability = single.copy()
-        places = self.sequences(words, starts, len(self.levels)) if self.vocabulary else [words]
+        places = self.sequences(words, starts)
         for k in range(1, len(places)):
-            before = np.r_[-1, places[k - 1][:-1]]
-            before[starts] = self.known[END] if k == 1 else -1
+            before = self.contexts(places[k - 1], starts, k)
             inside, stored = np.flatnonzero(before >= 0), np.flatnonzero(places[k] >= 0)
             probability[inside] *= _unpack(self.levels[k - 1].values("rest", before[inside]))
             probability[stored] += _unpack(self.levels[k].values("share", places[k][stored]))
-        add = lambda values: np.add.reduceat(values, starts)
-        return [sizes, add((words >= 0).astype(np.int64)), add(np.log10(single)), add(np.log10(probability))]
+        sums = [np.add.reduceat(x, starts) for x in (known.astype(np.int64), np.log10(single), np.log10(probability))]
+        return [chunk.sizes, *sums]
 
     def smooth(self, length: int, shard: int) -> None:
         """Write the smoothed probabilities of one range of one level.
@@ -270,8 +294,7 @@ def _count_words(batches):
     counts: Counter[bytes] = Counter()
     for batch in batches:
         for chunk in _token_chunks(batch.column(0)):
-            for words in chunk:
-                counts.update(words)
+            counts.update(chunk.tokens)
             if len(counts) > KNOWN_WORDS:
                 yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
                 counts.clear()
@@ -293,7 +316,7 @@ def _count_sequences(batches, model: NgramModel):
 
 def _write_level(counts: DataFrame, path: str) -> Level:
     """Sort ``number, n`` into ranges and write each to a folder of files in ``path``."""
-    counts = cut_lineage(counts)
+    counts = write_table(counts, f"{path}/counts")
     unsigned = F.expr("number ^ (-9223372036854775807L - 1)")  # sorts as the number without its sign would
     shards = 1 + counts.count() // SHARD_ENTRIES
 
@@ -325,14 +348,15 @@ def train(documents: DataFrame, text: str = "text", order: int = ORDER) -> Ngram
     spark = documents.sparkSession
     root, texts = work_dir(spark, "ngrams"), documents.select(text)
     counted = "number long, n long"
-    words = texts.mapInArrow(_count_words, counted).groupBy("number").agg(F.sum("n").alias("n"))
+    # Tasks count before they pass anything on, so counting again before the shuffle would gain nothing.
+    words = texts.mapInArrow(_count_words, counted).repartition("number").groupBy("number").agg(F.sum("n").alias("n"))
     levels = [_write_level(words, f"{root}/1")]
     for length in range(2, order + 1):
         shared = spark.sparkContext.broadcast(NgramModel(list(levels)))  # the places of its files, not their content
         if sum(levels[-1].sizes) * sum(levels[0].sizes) >= 1 << 64:
             raise ValueError(f"too many sequences of {length - 1} words to number those of {length}")
         longer = texts.mapInArrow(lambda batches, model=shared: _count_sequences(batches, model.value), counted)
-        often = longer.groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        often = longer.repartition("number").groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
         levels.append(_write_level(often, f"{root}/{length}"))
         if not levels[-1].sizes:
             levels.pop()

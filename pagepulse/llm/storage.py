@@ -13,3 +13,9 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(checkpoint_root(df.sparkSession))
     return df.checkpoint()
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a new Parquet table and read back: more compact than a checkpoint, for large tables."""
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
