@@ -226,7 +226,10 @@ def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def written(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("found.base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS[:3]]
+    def counted(kind: str) -> Column:
+        return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = map(counted, KINDS[:3])
     return found.select(
         "doc_id", *counts, F.sha2(written("found.base"), 256).alias("base_sha256"), written("found.all").alias("spans")
     )

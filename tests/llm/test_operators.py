@@ -10,6 +10,7 @@ import os
 import re
 import urllib.parse
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -129,6 +130,18 @@ def test_secrets_are_found_in_nested_encodings(odd_documents):
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, odd_documents.collect()))
 
 
+def test_secrets_of_a_table_are_counted_and_digested(spark, sf001):
+    texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
+    rows = secret_scan.run_find_secrets(spark, sf001).collect()
+    assert len(rows) == len(texts) and sum(r.n_assign for r in rows) > 0
+    for row in rows:
+        spans = [str(secret_scan.Span(*found)) for found in secret_scan.scan(texts[row.doc_id])]
+        kinds = Counter(span.split(":")[0] for span in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == (kinds["assign"], kinds["access"], kinds["hex"])
+        assert row.base_sha256 == sha256(",".join(spans).encode()).hexdigest()
+        assert set(spans) <= set(row.spans.split(","))
+
+
 def test_longest_host_rule_wins():
     rules = url_filter.default_rules()
     judge = lambda url: rules.judge(*url_filter.split_url(url))
