@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from pagepulse.functions.json import is_json_text
 from pagepulse.functions.time import parse_event_time
 
-ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]{1,9}))?(Z|[+-][0-9]{2}:[0-9]{2})", re.ASCII)
+ISO = re.compile(r"([0-9]{4})-([0-9]{2})-([0-9]{2})T([0-9]{2}):([0-9]{2}):([0-9]{2})(?:\.([0-9]+))?(Z|[+-][0-9]{2}:[0-9]{2})", re.ASCII)
 
 
 def python_event_time(text):
@@ -42,7 +42,7 @@ def two(lo, hi):
 
 iso_like = st.builds(
     lambda y, mo, d, sep, h, mi, s, frac, zone: f"{y:04d}-{mo}-{d}{sep}{h}:{mi}:{s}{frac}{zone}",
-    st.integers(1, 9999),
+    st.integers(2, 9998),  # an offset may move a time into the next year, which Python must hold
     two(0, 13),
     two(0, 32),
     st.sampled_from(["T", "T", "T", " ", "t"]),
