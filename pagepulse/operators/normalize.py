@@ -54,16 +54,22 @@ def normalize_columns(doc: Column) -> list[Column]:
     ]
 
 
-def normalize_events(raw: DataFrame, text_column: str = "value", keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+def normalize_events(
+    raw: DataFrame, text_column: str = "value", keep: tuple[str, ...] = ("seq",), with_event_id: bool = False
+) -> DataFrame:
     """Parse and flatten raw documents to the seven event columns.
 
     Never drops a record; ``keep`` columns (by default ``seq``) pass through.
-    The payload may be binary or text.
+    The payload may be binary or text. ``with_event_id`` adds ``event_id``, the
+    id its source gave the event; null if that is absent, empty or not a string.
     """
     text = F.col(text_column).cast("string")
     # The fields are then cheap struct accesses of the parsed document.
     parsed = _parse_records(raw, [F.col(c) for c in keep], parse_event_json(text))
-    return parsed.select(*[F.col(c) for c in keep], *normalize_columns(F.col("doc")))
+    event_id = F.nullif(json_string(F.col("doc")["meta"]["id"]), F.lit("")).alias("event_id")
+    return parsed.select(
+        *[F.col(c) for c in keep], *([event_id] if with_event_id else []), *normalize_columns(F.col("doc"))
+    )
 
 
 def normalize_records(raw: DataFrame) -> DataFrame:

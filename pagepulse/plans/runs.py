@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pagepulse.functions.json import encode_event_json
 from pagepulse.functions.time import report_bounds, utc_date
-from pagepulse.operators import keyed, lateness, merge, rollup, users
+from pagepulse.operators import history, keyed, lateness, merge, retention, rollup, users
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
 from pagepulse.operators.normalize import event_time_texts, normalize_events, normalize_records
@@ -99,6 +99,27 @@ def run_late_hour_counts(spark: SparkSession, tables_dir: str, delay_minutes: in
     return lateness.late_hour_counts(lateness.late_events(events(spark, tables_dir), delay_minutes))
 
 
+def run_arrival_delay_by_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How late events reach the raw topic, per domain: how long a rollup should wait for them."""
+    records = valid_events(normalize_events(raw_messages(spark, tables_dir), keep=("seq", "message_time")))
+    counts = lateness.delay_counts(records)
+    stored = write_snapshot(counts, os.path.join(work_dir(spark, "arrival_delays"), "counts"))
+    return lateness.delay_quantiles(stored)
+
+
+# Creators and pages over time --------------------------------------------------
+
+
+def run_creator_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New page creators by first week, and how many create pages again in later weeks."""
+    return retention.creator_retention(events(spark, tables_dir), read_table(spark, tables_dir, "user_index"))
+
+
+def run_page_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every title each page has had, from the exported page table on."""
+    return history.page_title_history(read_table(spark, tables_dir, "page_index"), events(spark, tables_dir))
+
+
 # Keyed tables ----------------------------------------------------------------
 
 

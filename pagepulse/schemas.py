@@ -53,6 +53,7 @@ RAW_DOCUMENT_PARSE_SCHEMA = T.StructType(
             "meta",
             T.StructType(
                 [
+                    T.StructField("id", T.VariantType()),
                     T.StructField("dt", T.VariantType()),
                     T.StructField("domain", T.VariantType()),
                 ]

@@ -121,13 +121,15 @@ def start_ingest(
     quarantine_dir: str,
     checkpoint: str,
     trigger_once: bool = True,
+    with_event_id: bool = False,
 ) -> StreamingQuery:
     """Raw records to the event table, partitioned by event date; invalid ones quarantined.
 
     Each micro-batch has its own folder in both outputs, which a retry of the
-    batch writes anew.
+    batch writes anew. With ``with_event_id`` the table also holds the ids that
+    ``unique_events`` recognises repeated events by.
     """
-    events = normalize_events(read_new_records(spark, source))
+    events = normalize_events(read_new_records(spark, source), with_event_id=with_event_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
