@@ -1,16 +1,14 @@
 """Scoring texts with an n-gram language model kept as an Elias-Fano trie.
 
 Level 1 holds every word of the training texts by its 64-bit hash, in order.
-Level k holds the word sequences of length k that occur at least twice, each as
-the place of its first k - 1 words in the level above and the place of its last
-word. Sorted, these pairs are rising numbers, and a sequence is found by
+Level k holds all word sequences of length k, each as the place of its first
+k - 1 words in the level above and the place of its last word. Sorted, these pairs are rising numbers, and a sequence is found by
 searching among those that begin with its context. Texts end with an end mark,
 which is also the context of their first word.
 
 Probabilities are smoothed by absolute discounting: a sequence keeps its count
 less a discount, and what remains in a context goes to the shorter one. They
-are stored as logarithms in 16 bits. Sequences that occur once count towards
-what remains, so each context's probabilities still add up to one.
+are stored as logarithms in 16 bits.
 
 Spark counts the sequences and sorts them into ranges. Each range is written to
 files in a folder that all executors share and is mapped into memory by those
@@ -43,7 +41,6 @@ from pagepulse.session import work_dir
 from pagepulse.sources.tables import read_table
 
 ORDER = 3
-LEAST_COUNT = 2
 DISCOUNT = 0.75
 SHARD_ENTRIES = 4_000_000
 CHUNK_CHARS = 4_000_000
@@ -143,12 +140,24 @@ class Level:
         inside = np.flatnonzero(place < self.offsets[-1])
         for shard, group in self._split(self.offsets[:-1], place[inside]) if self.sizes else []:
             sums = self.array(shard, "sums")
-            result[inside[group]] = sums[place[inside[group]] - self.offsets[shard]] + sum(self.totals[:shard])
+            result[inside[group]] = sums[place[inside[group]] - self.offsets[shard]].astype(np.float64) + sum(self.totals[:shard])
         return result
 
     def counts(self, place: np.ndarray) -> np.ndarray:
         return self.counted_before(place + 1) - self.counted_before(place)
 
+    def reached(self, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place reached after each ``share`` of all that was counted, and the share of its own count."""
+        ends = np.cumsum(self.totals)
+        begins, count = ends - self.totals, share * ends[-1]
+        place, inner = np.zeros(len(share), dtype=np.int64), np.zeros(len(share))
+        for shard, group in self._split(begins, count):
+            sums, left = self.array(shard, "sums"), count[group] - begins[shard]
+            at = np.minimum(np.searchsorted(sums, left, side="right") - 1, self.sizes[shard] - 1)
+            place[group] = at + self.offsets[shard]
+            inner[group] = (left - sums[at]) / (sums[at + 1] - sums[at])
+        return place, inner
+
 
 class Chunk(NamedTuple):
     """The tokens of several texts in a row, and how many each text has."""
@@ -225,7 +234,7 @@ class NgramModel:
         places = [words]
         for k in range(1, len(self.levels)):
             before = self.contexts(places[-1], starts, k)
-            # A sequence that occurs often enough ends with a shorter one that does.
+            # A sequence that is stored ends with a shorter one that is.
             asked = np.flatnonzero((before >= 0) & (places[-1] >= 0))
             numbers, which = np.unique(self._join(before[asked], words[asked]), return_inverse=True)
             at, found = self.levels[k].search(numbers)
@@ -238,13 +247,23 @@ class NgramModel:
         return context.astype(U64) * U64(self.vocabulary) + word.astype(U64)
 
     def longer(self, chunk: Chunk) -> np.ndarray:
-        """The numbers, for the next level, of all sequences in ``chunk`` that can occur often enough."""
+        """The numbers, for the next level, of all sequences in ``chunk``."""
         words = self.places(chunk.tokens)
         ending = self.sequences(words, chunk.starts)[-1]
         before = self.contexts(ending, chunk.starts, len(self.levels))
         use = (before >= 0) & (ending >= 0)
         return self._join(before[use], words[use])
 
+    def bounds(self) -> np.ndarray:
+        """Numbers that divide the next level into ranges of about ``SHARD_ENTRIES`` occurrences.
+
+        They follow from the counts: a context has as many sequences after it as
+        it occurs, and what follows a frequent one is spread about as all words are.
+        """
+        ranges = 1 + sum(self.levels[-1].totals) // SHARD_ENTRIES
+        context, inner = self.levels[-1].reached(np.arange(1, ranges) / ranges)
+        return self._join(context, self.levels[0].reached(inner)[0])
+
     def score(self, chunk: Chunk) -> list[np.ndarray]:
         """Per text: tokens, known tokens, and its log10 probability by single words and by the model."""
         words, starts = self.places(chunk.tokens), chunk.starts
@@ -301,39 +320,46 @@ def _count_words(batches):
     yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
 
 
-def _count_sequences(batches, model: NgramModel):
+def _count_sequences(batches, model: NgramModel, bounds: np.ndarray):
+    def counted():
+        numbers, counts = np.unique(np.concatenate(held), return_counts=True)
+        edges = [0, *np.searchsorted(numbers, bounds), len(numbers)]
+        for k, part in enumerate(map(slice, edges, edges[1:])):
+            for rows in _rows(numbers[part], counts[part]):
+                yield rows.append_column("range", pa.array(np.full(len(rows), k, dtype=np.int32)))
+
     held, size = [], 0
     for batch in batches:
         for chunk in _token_chunks(batch.column(0)):
             held.append(model.longer(chunk))
             size += len(held[-1])
             if size > COUNTED_TOKENS:
-                yield from _rows(*np.unique(np.concatenate(held), return_counts=True))
+                yield from counted()
                 held, size = [], 0
     if held:
-        yield from _rows(*np.unique(np.concatenate(held), return_counts=True))
+        yield from counted()
 
 
-def _write_level(counts: DataFrame, path: str) -> Level:
-    """Sort ``number, n`` into ranges and write each to a folder of files in ``path``."""
-    counts = write_table(counts, f"{path}/counts")
-    unsigned = F.expr("number ^ (-9223372036854775807L - 1)")  # sorts as the number without its sign would
-    shards = 1 + counts.count() // SHARD_ENTRIES
+def _write_level(ranged: DataFrame, path: str) -> Level:
+    """Add up ``number, n`` and write each partition, a range of numbers, to a folder of files in ``path``."""
 
     def write(batches):
         parts = [(b.column(0).to_numpy().view(U64), b.column(1).to_numpy()) for b in batches if b.num_rows]
         if not parts:
             return
         numbers, n = (np.concatenate(column) for column in zip(*parts))
+        order = np.argsort(numbers)
+        numbers, n = numbers[order], n[order]
+        first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
+        numbers, sums = numbers[first], np.r_[0, np.cumsum(np.add.reduceat(n, first))]
         folder, coded = f"{path}/{TaskContext.get().partitionId()}", EliasFano.encode(numbers)
         for name in EliasFano.FIELDS:
             _save(f"{folder}/{name}.npy", getattr(coded, name))
-        _save(f"{folder}/sums.npy", np.r_[0, np.cumsum(n)])
-        row = {"folder": folder, "first": int(numbers[:1].view(np.int64)[0]), "size": len(n), "total": int(n.sum())}
+        _save(f"{folder}/sums.npy", sums.astype(np.min_scalar_type(sums[-1])))
+        row = {"folder": folder, "first": int(numbers[:1].view(np.int64)[0]), "size": len(numbers), "total": int(sums[-1])}
         yield pa.RecordBatch.from_pylist([row])
 
-    ranged = counts.repartitionByRange(shards, unsigned).sortWithinPartitions(unsigned)
-    written = ranged.mapInArrow(write, "folder string, first long, size long, total long").collect()
+    written = ranged.select("number", "n").mapInArrow(write, "folder string, first long, size long, total long").collect()
     rows = sorted(written, key=lambda row: row["first"] % (1 << 64))
     return Level(
         [row["folder"] for row in rows],
@@ -350,14 +376,17 @@ def train(documents: DataFrame, text: str = "text", order: int = ORDER) -> Ngram
     counted = "number long, n long"
     # Tasks count before they pass anything on, so counting again before the shuffle would gain nothing.
     words = texts.mapInArrow(_count_words, counted).repartition("number").groupBy("number").agg(F.sum("n").alias("n"))
-    levels = [_write_level(words, f"{root}/1")]
+    words = write_table(words, f"{root}/words")
+    unsigned = F.expr("number ^ (-9223372036854775807L - 1)")  # sorts as the number without its sign would
+    levels = [_write_level(words.repartitionByRange(1 + words.count() // SHARD_ENTRIES, unsigned), f"{root}/1")]
     for length in range(2, order + 1):
-        shared = spark.sparkContext.broadcast(NgramModel(list(levels)))  # the places of its files, not their content
         if sum(levels[-1].sizes) * sum(levels[0].sizes) >= 1 << 64:
             raise ValueError(f"too many sequences of {length - 1} words to number those of {length}")
-        longer = texts.mapInArrow(lambda batches, model=shared: _count_sequences(batches, model.value), counted)
-        often = longer.repartition("number").groupBy("number").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_COUNT)
-        levels.append(_write_level(often, f"{root}/{length}"))
+        model = NgramModel(list(levels))
+        bounds = model.bounds() if levels[-1].sizes else np.zeros(0, dtype=U64)
+        shared = spark.sparkContext.broadcast((model, bounds))  # the places of the model's files, not their content
+        longer = texts.mapInArrow(lambda batches, shared=shared: _count_sequences(batches, *shared.value), f"{counted}, range int")
+        levels.append(_write_level(longer.repartitionById(len(bounds) + 1, "range"), f"{root}/{length}"))
         if not levels[-1].sizes:
             levels.pop()
             break

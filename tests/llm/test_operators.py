@@ -180,19 +180,22 @@ def test_elias_fano_finds_successors():
         assert (place == np.searchsorted(numbers, asked)).all() and (found == np.isin(asked, numbers)).all()
 
 
-def test_text_scores_follow_the_counts(spark, odd_documents):
+@pytest.mark.parametrize("shard_entries", [language_model.SHARD_ENTRIES, 4])
+def test_text_scores_follow_the_counts(spark, odd_documents, monkeypatch, shard_entries):
+    monkeypatch.setattr(language_model, "SHARD_ENTRIES", shard_entries)  # so that levels are in one range or several
     texts = ["a b a b c", "A b c", "a  c"]
     model = language_model.train(spark.createDataFrame([(k, t, None) for k, t in enumerate(texts)], DOCUMENT), order=2)
     assert (model.training_tokens, model.vocabulary) == (13, 4)
     single = {"a": 5 / 18, "b": 4 / 18, "c": 4 / 18, "": 4 / 18, "z": 1 / 18}  # (count + 1) / (tokens + words + 1)
-    # Pairs that occur twice or more keep their count less 0.75.
+    # Every pair keeps its count less 0.75, also one that occurs once.
     kept = {("", "a"): 2.25 / 3, ("a", "b"): 2.25 / 4, ("b", "c"): 1.25 / 3, ("c", ""): 2.25 / 3}
-    rest = {"": 0.25, "a": 1 - 2.25 / 4, "b": 1 - 1.25 / 3, "c": 0.25, "z": 1}
-    path = ["", "a", "b", "z", "c", ""]
+    kept |= {("a", "c"): 0.25 / 4, ("b", "a"): 0.25 / 3}
+    rest = {"": 0.25, "a": 1.5 / 4, "b": 1.5 / 3, "c": 0.25, "z": 1}
+    path = ["", "a", "b", "a", "z", "a", "c", ""]
     expected = sum(math.log10(kept.get((h, w), 0) + rest[h] * single[w]) for h, w in zip(path, path[1:]))
-    asked = spark.createDataFrame([("a b z c",)], "text string")
+    asked = spark.createDataFrame([("a b a z a c",)], "text string")
     row = asked.select(language_model.text_scores(spark, model, F.col("text")).alias("s")).first().s
-    assert (row.n_tokens, row.n_known) == (5, 4)
+    assert (row.n_tokens, row.n_known) == (7, 6)
     assert row.score == pytest.approx(expected, abs=2e-3)
     assert row.base_score == pytest.approx(sum(math.log10(single[w]) for w in path[1:]))
     untrained = language_model.train(odd_documents.limit(0))
