@@ -4,7 +4,8 @@ Each language has an interpolated Kneser-Ney model of the characters of its
 words, kept as sorted arrays of n-gram hashes. A text goes to the language with
 the lowest cross-entropy per character. Documents set aside from fitting tell
 how far real text strays from its language's usual cross-entropy; a text that
-strays much farther is rejected.
+strays much farther is rejected. A few documents with a wrong label do not
+change these limits.
 
 The models are fitted on a sample of about ``sample_chars`` characters per
 language, whatever the table's size. Rows without text or language are not
@@ -28,8 +29,9 @@ from pagepulse.sources.tables import read_table
 ORDER = 4
 SAMPLE_CHARS = 3_000_000
 CALIBRATION_SHARE = 5  # one document in so many calibrates instead of fitting
-STANDARD_ERRORS = 4.0  # a text's entropy may exceed the mean by so many before it counts as straying
-REJECT_FACTOR = 2.0  # times the farthest that a calibration text strays
+STANDARD_ERRORS = 4.0  # a text's entropy may exceed the usual one by so many before it counts as straying
+USUAL_SHARE = 0.95  # of the calibration texts; the rest may be odd or mislabelled
+REJECT_FACTOR = 2.0  # times the farthest that a usual calibration text strays
 LEAST_LIMIT = 1.0  # nats a character that no text is rejected for
 EVIDENCE_CHARS = 100  # a text's score counts at most so many characters as independent evidence
 CACHED_WORDS = 600_000
@@ -74,7 +76,7 @@ class CharacterModel:
     contexts: list[np.ndarray]
     log_weights: list[np.ndarray]
     floor: float
-    mean: float = 0.0
+    usual: float = 0.0
     spread: float = 1.0
     limit: float = LEAST_LIMIT
 
@@ -199,8 +201,8 @@ class LanguageIdentifier:
         lowest = entropy[np.arange(len(texts)), best]
         evidence = np.minimum(length, EVIDENCE_CHARS)[:, None]
         score = 1 / np.exp((lowest[:, None] - entropy) * evidence).sum(axis=1)
-        mean, spread, limit = np.array([(m.mean, m.spread, m.limit) for m in self.models]).T
-        strays = lowest - mean[best] - STANDARD_ERRORS * spread[best] / np.sqrt(np.maximum(length, 1))
+        usual, spread, limit = np.array([(m.usual, m.spread, m.limit) for m in self.models]).T
+        strays = lowest - usual[best] - STANDARD_ERRORS * spread[best] / np.sqrt(np.maximum(length, 1))
         empty = length == 0
         languages = [UNKNOWN if e else self.models[b].language for b, e in zip(best, empty)]
         return languages, np.where(empty, 0.0, score), empty | (strays > limit[best])
@@ -218,10 +220,11 @@ def _fit_language(rows: pd.DataFrame, order: int) -> CharacterModel:
     entropy, length = LanguageIdentifier([model]).entropies(held)
     entropy, length = entropy[length > 0, 0], length[length > 0]
     if len(entropy) > 1:
-        model.mean = float(np.average(entropy, weights=length))
-        model.spread = float(((entropy - model.mean) * np.sqrt(length)).std())
-        strays = entropy - model.mean - STANDARD_ERRORS * model.spread / np.sqrt(length)
-        model.limit = max(LEAST_LIMIT, REJECT_FACTOR * float(strays.max()))
+        model.usual = float(np.median(entropy))
+        # Two thirds of normally distributed values lie within one standard deviation.
+        model.spread = float(np.quantile(np.abs(entropy - model.usual) * np.sqrt(length), 0.6827, method="lower"))
+        strays = entropy - model.usual - STANDARD_ERRORS * model.spread / np.sqrt(length)
+        model.limit = max(LEAST_LIMIT, REJECT_FACTOR * float(np.quantile(strays, USUAL_SHARE, method="lower")))
     return model
 
 

@@ -13,6 +13,7 @@ from collections import Counter
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +96,22 @@ def test_languages_are_told_apart_on_held_out_texts(spark, sf001, odd_documents)
     assert language.train(odd_documents.limit(0)) == []
 
 
+@pytest.mark.parametrize("unknown", ["de", "en", "es", "fr"])
+def test_texts_in_an_unknown_language_are_rejected_despite_a_wrong_label(sf001, unknown):
+    documents = pd.read_parquet(f"{sf001}/documents.parquet").dropna(subset=["lang", "text"])
+    asked = documents["doc_id"] % 3 == 0
+    others = documents[documents["lang"] == unknown]["text"]
+    models = []
+    for lang, rows in documents[~asked & (documents["lang"] != unknown)].groupby("lang"):
+        rows = rows.assign(pick=1 + np.arange(len(rows)))
+        # A label made wrong for the test; the text picked first is one of those that calibrate.
+        wrong = pd.DataFrame({"lang": [lang], "text": [others.iloc[0]], "pick": [0]})
+        models.append(language._fit_language(pd.concat([wrong, rows]), language.ORDER))
+    _, _, rejected = language.LanguageIdentifier(models).identify(documents[asked]["text"].tolist())
+    is_unknown = (documents[asked]["lang"] == unknown).to_numpy()
+    assert rejected[is_unknown].mean() > 0.9 and rejected[~is_unknown].mean() < 0.01
+
+
 def test_token_ids_equal_those_of_the_tokenizers_library():
     tokenizers = pytest.importorskip("tokenizers")
     reference = tokenizers.Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], bpe.TOKENIZER_FILE))
