@@ -2,8 +2,9 @@
 
 Every text is scanned for assigned credentials, access keys and long
 hexadecimal strings. Then its encoded parts are unwrapped and scanned as well:
-URL escapes, Unicode escapes, base64, and what gzip or zlib compressed inside
-it. Unwrapped texts go back on the worklist until nothing new appears; a text
+URL escapes, Unicode escapes, base64, also broken over lines, and what gzip or
+zlib compressed inside it. Decoded bytes are read as UTF-8 or else Latin-1, and
+as UTF-16 if they hold zero bytes. Unwrapped texts go back on the worklist until nothing new appears; a text
 that was met before in the same document is not taken again. Whatever is found
 in a layer is reported where it stands in the original text.
 
@@ -15,7 +16,6 @@ as ``opaque``.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from typing import NamedTuple
@@ -40,8 +40,9 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 _URL = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})|&#x([0-9A-Fa-f]{1,6});|&#([0-9]{1,7});")
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
-_UNPRINTABLE = re.compile(r"[^\t\n\r\x20-\x7E\u00A0-\uFFFF\U00010000-\U0010FFFF]|\uFFFD")
+_BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+_COMPRESSED = re.compile(r"H4sI|e[A-P]")  # how gzip and zlib data begin in base64
 
 
 class Span(NamedTuple):
@@ -114,50 +115,90 @@ def _escape(match: re.Match) -> str | None:
     return chr(code) if code < 0x110000 and not 0xD800 <= code < 0xE000 else None
 
 
+def _is_compressed(data: bytes) -> bool:
+    return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and not (data[0] << 8 | data[1]) % 31
+
+
 def _inflate(data: bytes) -> bytes | None:
     """``data`` decompressed until it is not compressed any more; None if that grows too large."""
-    while data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and not (data[0] << 8 | data[1]) % 31:
-        stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-        try:
-            plain = stream.decompress(data, MAX_LAYER_CHARS + 1)
-        except zlib.error:
+    while _is_compressed(data):
+        plain, rest = b"", data
+        while _is_compressed(rest):  # streams can follow each other
+            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
+            try:
+                plain += stream.decompress(rest, MAX_LAYER_CHARS + 1 - len(plain))
+            except zlib.error:
+                break
+            if len(plain) > MAX_LAYER_CHARS:
+                return None
+            rest = stream.unused_data
+        if rest is data:
             return data
-        if len(plain) > MAX_LAYER_CHARS:
-            return None
-        data = plain
+        data = plain + rest
     return data
 
 
+def _runs(lines: list[re.Match]) -> list[list[re.Match]]:
+    """The parts of consecutive base64 ``lines`` that can be one encoded text each.
+
+    That is all lines together; lines of one width with a shorter last one;
+    single lines that do not continue the one before; and what begins like
+    compressed data. Parts that only repeat a piece of a longer one are left out.
+    """
+    width = [len(line[0]) for line in lines]
+    runs, begin, before = [lines], 0, 0  # characters before the block of one width
+    for k in range(1, len(lines) + 1):
+        if k == len(lines) or width[k - 1] != width[begin] or width[k] > width[begin]:
+            if before % 4:
+                runs.append(lines[begin:k])
+            runs += [[lines[j]] for j in range(begin + 1, k) if (j - begin) * width[begin] % 4]
+            before += sum(width[begin:k])
+            begin = k
+    packed = [k for k, line in enumerate(lines) if _COMPRESSED.match(line[0])]
+    return runs + [lines[k:stop] for k, stop in zip(packed, [*packed[1:], len(lines)]) if stop - k < len(lines)]
+
+
+def _readings(data: bytes) -> list[tuple[str, np.ndarray]]:
+    """The texts that ``data`` can be, with the bytes of each character."""
+    try:
+        text = data.decode()
+        found = [(text, np.fromiter((len(c.encode()) for c in text), np.int64) if len(text) < len(data) else None)]
+    except UnicodeDecodeError:
+        found = [(data.decode("latin-1"), None)]
+    if b"\0" in data:
+        for order in "utf-16-le", "utf-16-be":
+            text = data[: len(data) // 2 * 2].decode(order, "surrogatepass")
+            found.append((text, np.fromiter((4 if c > "\uffff" else 2 for c in text), np.int64)))
+    return [(text, np.ones(len(text), np.int64) if size is None else size) for text, size in found if _may_hold_secrets(text)]
+
+
+def _may_hold_secrets(text: str) -> bool:
+    return bool(_BASE64.search(text) or "%" in text and _URL.search(text) or _UNICODE.search(text) or scan(text))
+
+
 def _unpacked(layer: Layer) -> tuple[list[Layer], list[Span]]:
     """The texts that base64 holds in ``layer``, and the parts that are too large to unwrap."""
-    layers, opaque = [], []
+    layers, opaque, positions = [], [], None
     for match in _BASE64.finditer(layer.text):
-        packed = match[0].rstrip("=").replace("-", "+").replace("_", "/")
-        try:
+        for run in _runs(list(_LINE.finditer(layer.text, *match.span()))):
+            packed = "".join(line[0] for line in run).replace("-", "+").replace("_", "/")
+            packed = packed[: len(packed) - (len(packed) % 4 == 1)]  # a single character holds no byte
             data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-        except binascii.Error:
-            continue
-        plain = _inflate(data)
-        if plain is None:
-            opaque.append(layer.span(match.start(), 3, match.end()))
-            continue
-        try:
-            text = plain.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or _UNPRINTABLE.search(text):
-            continue
-        first, after = layer.positions()
-        size = np.fromiter((len(c.encode()) for c in text), dtype=np.int64) if len(text) < len(plain) else np.ones(len(text), np.int64)
-        if plain is data:  # every byte stands at three quarters of its character's place
-            stop = np.cumsum(size)
-            low, high = (stop - size) * 4 // 3, (stop * 4 + 2) // 3
-            high = np.minimum(high, len(packed))
-            starts, ends = first[match.start() + low], after[match.start() + high - 1]
-        else:
-            starts = np.full(len(text), first[match.start()])
-            ends = np.full(len(text), after[match.end() - 1])
-        layers.append(Layer(text, starts, ends))
+            plain = _inflate(data)
+            low, high = run[0].start(), match.end() if run[-1].end() == match.end() - match[0].count("=") else run[-1].end()
+            if plain is None:
+                opaque.append(layer.span(low, 3, high))
+                continue
+            for text, size in _readings(plain):
+                first, after = positions = positions or layer.positions()
+                if plain is data:  # every byte stands at three quarters of its character's place
+                    place = np.concatenate([np.arange(*line.span()) for line in run])
+                    stop = np.cumsum(size)
+                    begin, end = (stop - size) * 4 // 3, np.minimum((stop * 4 + 2) // 3, len(packed))
+                    starts, ends = first[place[begin]], after[place[end - 1]]
+                else:
+                    starts, ends = np.full(len(text), first[low]), np.full(len(text), after[high - 1])
+                layers.append(Layer(text, starts, ends))
     return layers, opaque
 
 

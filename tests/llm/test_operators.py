@@ -8,6 +8,7 @@ import gzip
 import math
 import os
 import re
+import textwrap
 import urllib.parse
 from collections import Counter
 from hashlib import sha256
@@ -147,6 +148,29 @@ def test_secrets_are_found_in_nested_encodings(odd_documents):
     assert sorted(map(str, cleaned.collect())) == sorted(map(str, odd_documents.collect()))
 
 
+def test_secrets_are_found_in_every_kind_of_base64_layer():
+    secret, noise = "password=hunter2hunter2x", "".join(sha256(bytes([k])).hexdigest()[:15] + " " for k in range(40))
+    wrap = lambda data, width=76: "\n".join(textwrap.wrap(base64.b64encode(data).decode(), width))
+    wrapped = {
+        "utf-16-le": wrap(secret.encode("utf-16-le"), 999),
+        "utf-16-be": wrap(f"é {secret}".encode("utf-16-be"), 999),
+        "latin-1": wrap(f"é {secret}".encode("latin-1"), 999),
+        "zero byte": wrap(f"a\0b {secret}".encode(), 999),
+        "escape byte": wrap(f"\x1b[0m {secret}".encode(), 999),
+        "over a line break": wrap(f"{'x' * 45} {secret}".encode()),
+        "odd width": wrap(f"{'x' * 45} {secret}".encode(), 61),
+        "compressed over lines": wrap(gzip.compress(f"{noise}{secret}".encode())),
+        "second member": wrap(gzip.compress(b"nothing") + gzip.compress(secret.encode()), 999),
+        "after another line": "a_line_of_22_characters\n" + wrap(f"{noise}{secret}".encode()),
+    }
+    for name, part in wrapped.items():
+        for text in f"é {part} tail", f"é\n{part}\ntail":
+            base, spans = secret_scan.find_secrets(text)
+            assert not base and len(spans) == 1, name
+            assert 2 <= spans[0].start and spans[0].end <= 2 + len(part) + 5 and spans[0].kind == 0, name
+            assert secret_scan.find_secrets(secret_scan.redact(text, spans))[1] == [], name
+
+
 def test_secrets_of_a_table_are_counted_and_digested(spark, sf001):
     texts = {r.doc_id: r.text or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     rows = secret_scan.run_find_secrets(spark, sf001).collect()
