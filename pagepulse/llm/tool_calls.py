@@ -8,8 +8,8 @@ JSON: sorted keys, no spaces, numbers in their shortest form.
 
 Nothing is dropped: calls without a result, results without a call, repeated
 identifiers, bad arguments and circular references are named in ``errors``. A
-null identifier links with nothing. Of several results for one call the
-earliest counts.
+null identifier links with nothing. Of several results with one identifier the
+earliest counts; each other one gets a row of its own as a repeated result.
 """
 
 from __future__ import annotations
@@ -120,7 +120,7 @@ def _steps(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per tool call and per result without a call.
+    """One row per tool call, per result without a call and per repeated result.
 
     ``messages`` has ``conv_id, turn, role, text``, the calls of a message as
     ``tool_calls`` (array of ``id, name, arguments``), and for results
@@ -138,12 +138,16 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         F.col("conv_id").alias("conv"), "turn", F.posexplode("tool_calls").alias("position", "call")
     ).select("conv", "turn", "position", "call.id", "call.name", checked("call.name", "call.arguments").alias("checked"))
     calls = cut_lineage(calls.select("conv", "turn", "position", "id", "name", "checked.*"))
-    answers = messages.where(F.col("role") == "tool").select(
-        F.col("conv_id").alias("conv"), F.col("tool_call_id").alias("id"), "turn", "text"
-    )
-    first = F.min(F.struct(F.col("turn").isNull().alias("unplaced"), "turn", "text"))
-    results = answers.where(F.col("id").isNotNull()).groupBy("conv", "id").agg(first.alias("result"))
-    unnamed = answers.where(F.col("id").isNull()).select("conv", "id", F.struct(F.lit(True).alias("unplaced"), "turn", "text").alias("result"))
+    answers = cut_lineage(messages.where(F.col("role") == "tool").select(
+        F.col("conv_id").alias("conv"), F.col("tool_call_id").alias("id"), "turn", "text",
+        F.monotonically_increasing_id().alias("row"),
+    ))
+    result = F.struct(F.col("turn").isNull().alias("unplaced"), "turn", "text", "row")
+    named = answers.where(F.col("id").isNotNull())
+    results = named.groupBy("conv", "id").agg(F.min(result).alias("result"))
+    unnamed = answers.where(F.col("id").isNull()).select("conv", "id", result.alias("result"))
+    # Joined by row, so that many results with one identifier do not gather in one task.
+    repeated = named.join(results.select("result.row"), "row", "left_anti")
     uses = calls.groupBy("conv", "id").agg(F.count("*").alias("uses"))
 
     same = lambda other: F.col("c.conv").eqNullSafe(F.col(f"{other}.conv")) & (F.col("c.id") == F.col(f"{other}.id"))
@@ -172,6 +176,13 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
         F.col("r.result.text").alias("result"),
         F.concat(F.coalesce("c.errors", F.array().cast("array<string>")), problems).alias("errors"),
     )
+    linked = linked.unionByName(
+        repeated.select(
+            F.col("conv").alias("conv_id"), F.col("id").alias("call_id"), "turn", F.col("text").alias("result"),
+            F.array(F.lit("repeated result")).alias("errors"),
+        ),
+        allowMissingColumns=True,
+    )
 
     @F.pandas_udf("string")
     def line(ids: pd.Series, names: pd.Series, arguments: pd.Series, results: pd.Series) -> pd.Series:

@@ -272,6 +272,26 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     assert tool_calls.link_tool_calls(messages.limit(0), schemas).count() == 0
 
 
+def test_every_tool_result_is_returned(spark):
+    call = [("a", "add", "{}")]
+    rows = [(1, 0, "assistant", None, call, None)]
+    rows += [(1, turn, "tool", text, None, "a") for turn, text in [(3, "late"), (1, "first"), (3, "late"), (None, "unplaced")]]
+    rows += [(1, turn, "tool", "lost", None, "q") for turn in (4, 5)]
+    schema = (
+        "conv_id long, turn long, role string, text string, "
+        "tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
+    )
+    found = tool_calls.link_tool_calls(spark.createDataFrame(rows, schema), {"add": {}}).collect()
+    assert sorted((r.call_id, r.result, r.turn or 0, *r.errors) for r in found) == [
+        ("a", "first", 0),
+        ("a", "late", 3, "repeated result"),
+        ("a", "late", 3, "repeated result"),
+        ("a", "unplaced", 0, "repeated result"),
+        ("q", "lost", 4, "result without a call"),
+        ("q", "lost", 5, "repeated result"),
+    ]
+
+
 def test_normalised_words_change_only_ascii(spark):
     text = "ÉCOLE É-cole_A1  B"
     got = spark.createDataFrame([(text,)], "t string").select(decontaminate.normalised_words(F.col("t")).alias("w")).first().w
