@@ -9,16 +9,18 @@ report's DataFrame. Report parameters default to the standard values of
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.functions.json import encode_event_json
 from pagepulse.functions.time import report_bounds, utc_date
-from pagepulse.operators import history, keyed, lateness, merge, retention, rollup, users
+from pagepulse.operators import creators, history, keyed, lateness, merge, retention, rollup, sessions, titles, users
+from pagepulse.operators.changes import table_changes
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
-from pagepulse.operators.normalize import event_time_texts, normalize_events, normalize_records
+from pagepulse.operators.normalize import event_time_texts, normalize_events, normalize_records, read_event_values
 from pagepulse.operators.validate import (
     one_per_seq,
     rejected_field_counts,
@@ -120,6 +122,36 @@ def run_page_title_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.page_title_history(read_table(spark, tables_dir, "page_index"), events(spark, tables_dir))
 
 
+def run_creation_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's bursts of page creation."""
+    return sessions.creation_sessions(events(spark, tables_dir))
+
+
+def run_creators_in_any_range(spark: SparkSession, tables_dir: str, as_of=AS_OF, ranges=(6, 24, 168)) -> DataFrame:
+    """Distinct and new page creators per domain over several spans of hours, all answered from one table of sketches."""
+    path = os.path.join(work_dir(spark, "creators"), "sketches")
+    stored = write_snapshot(creators.hourly_creator_sketches(events(spark, tables_dir)), path, sort_by=["time_start"])
+    return reduce(DataFrame.unionByName, [creators.creators_in_range(stored, as_of, hours) for hours in ranges])
+
+
+def run_page_titles_at(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The title each page had just before each event of the event topic: new pages have none."""
+    created = valid_events(read_event_values(read_table(spark, tables_dir, "event_messages")))
+    return titles.page_titles_at(created, events(spark, tables_dir), read_table(spark, tables_dir, "page_index"))
+
+
+def run_frequent_titles(spark: SparkSession, tables_dir: str, one_in: int = 10_000) -> DataFrame:
+    """Titles that more than one page in 10,000 carries now: placeholders and mass-produced pages."""
+    return titles.frequent_titles(run_upsert_page_index(spark, tables_dir), one_in)
+
+
+def run_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What would change if a page table rebuilt from the events replaced the exported one."""
+    path = os.path.join(work_dir(spark, "rebuilt_pages"), "page_by_id")
+    rebuilt = write_snapshot(keyed.page_catalog(events(spark, tables_dir)), path, sort_by=["domain", "page_id"])
+    return table_changes(read_table(spark, tables_dir, "page_index"), rebuilt)
+
+
 # Keyed tables ----------------------------------------------------------------
 
 
