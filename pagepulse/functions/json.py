@@ -26,12 +26,16 @@ def is_json_text(text: Column | str) -> Column:
     least one of them.
     """
     text = _col(text)
+    return F.coalesce(_stays_open(text) & (_elements(F.lit("[0,"), text, F.lit("]")) == 2), F.lit(False))
 
-    def elements(*parts) -> Column:
-        return F.size(F.from_json(F.concat(*parts), "array<string>", STRICT_JSON_OPTIONS))
 
-    before, after = elements(F.lit("["), text, F.lit(",0]")), elements(F.lit("[0,"), text, F.lit("]"))
-    return F.coalesce((before == 2) & (after == 2), F.lit(False))
+def _elements(*parts: Column) -> Column:
+    return F.size(F.from_json(F.concat(*parts), "array<string>", STRICT_JSON_OPTIONS))
+
+
+def _stays_open(text: Column) -> Column:
+    """Whether an array around ``text`` is still open after it: a text that closes it hides what follows."""
+    return _elements(F.lit("["), text, F.lit(",0]")) == 2
 
 
 def json_string(value: Column) -> Column:
@@ -59,11 +63,13 @@ def parse_json_object(text: Column | str, schema: T.StructType) -> Column:
     """Parse JSON object text into ``schema``; any other text gives null fields.
 
     The text is read as the only element of an array, which rules out anything
-    after the object.
+    after the object but a bracket that closes the array. Only texts in which a
+    brace is followed by one are checked for that.
     """
     text = _col(text)
     parsed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(schema), STRICT_JSON_OPTIONS)
-    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 1), parsed[0])
+    alone = ~text.rlike(r"\}[ \t\r\n]*\]") | _stays_open(text)
+    return F.when(F.ltrim(text, F.lit(" \t\r\n")).startswith("{") & (F.size(parsed) == 1) & alone, parsed[0])
 
 
 def encode_event_json(columns: list[str] | None = None) -> Column:

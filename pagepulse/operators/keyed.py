@@ -67,13 +67,3 @@ def reduce_latest(table: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in table.columns if c not in keys]
     winner = F.max_by(F.struct(*values), "seq").alias("w")
     return table.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"w.{c}").alias(c) for c in values])
-
-
-def unique_events(events: DataFrame) -> DataFrame:
-    """Each source event once: of the rows that share an ``event_id``, the first to arrive.
-
-    A row without an id is an event of its own.
-    """
-    own = F.when(F.col("event_id").isNull(), F.col("seq")).alias("own")
-    first = F.min_by(F.struct(*events.columns), "seq").alias("first")
-    return events.groupBy("event_id", own).agg(first).select("first.*")

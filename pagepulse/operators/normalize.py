@@ -97,14 +97,15 @@ def flat_event_columns(doc: Column) -> list[Column]:
     ]
 
 
-def read_event_values(records: DataFrame, default_user_id: bool = False) -> DataFrame:
-    """Flat JSON event records to ``seq`` plus the seven typed columns.
+def read_event_values(records: DataFrame, default_user_id: bool = False, keep: tuple[str, ...] = ("seq",)) -> DataFrame:
+    """Flat JSON event records to the ``keep`` columns plus the seven typed columns.
 
     With ``default_user_id`` an absent ``user_id`` becomes 0, as the consumer
     stores it.
     """
-    parsed = _parse_records(records, [F.col("seq")], parse_json_object(F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA))
+    doc = parse_json_object(F.col("value").cast("string"), FLAT_EVENT_PARSE_SCHEMA)
+    parsed = _parse_records(records, [F.col(c) for c in keep], doc)
     cols = flat_event_columns(F.col("doc"))
     if default_user_id:
         cols[3] = user_id_or_zero(cols[3]).alias("user_id")
-    return parsed.select("seq", *cols)
+    return parsed.select(*keep, *cols)

@@ -25,7 +25,7 @@ from pagepulse.operators.validate import split_invalid, valid_events, validate_e
 from pagepulse.plans import reports
 from pagepulse.plans.params import AS_OF
 from pagepulse.sources.tables import page_creations, raw_messages
-from pagepulse.session import work_dir
+from pagepulse.session import is_folder, work_dir
 
 KEYED_TABLES = ["domain", "hour", "users", "page_by_id", "domains"]
 KEYS = {
@@ -56,16 +56,41 @@ def write_batch(
     partition_by: list[str] | None = None,
     sort_by: list[str] | None = None,
     run: str | None = None,
+    options: dict[str, str] | None = None,
 ) -> str:
     """Write ``df`` as one batch of the table and return its folder."""
     path = os.path.join(table_dir, f"run={run or current_run(df.sparkSession)}", f"batch_id={batch_id}")
-    writer = lay_out(df, partition_by, sort_by).write.mode("overwrite")
+    writer = lay_out(df, partition_by, sort_by).write.mode("overwrite").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
 
 
+def stored_batches(spark: SparkSession, table_dir: str, run: str, batch_id: int) -> DataFrame | None:
+    """What other batches have written to the table; None if it is new.
+
+    A batch that is written again must not count its own earlier rows as stored.
+    """
+    if not is_folder(spark, table_dir):
+        return None
+    return spark.read.parquet(table_dir).where((F.col("run") != run) | (F.col("batch_id") != batch_id))
+
+
+def not_stored(rows: DataFrame, table_dir: str, run: str, batch_id: int) -> DataFrame:
+    """The ``rows`` whose ``seq`` the table does not hold yet, so that ingesting records again adds nothing.
+
+    Only files that reach into the ``seq`` range of ``rows`` are read: none, if all
+    records are new.
+    """
+    stored = stored_batches(rows.sparkSession, table_dir, run, batch_id)
+    if stored is None:
+        return rows
+    span = rows.agg(F.min("seq").alias("low"), F.max("seq").alias("high")).first()
+    held = stored.where(F.col("seq").between(span["low"], span["high"])).select("seq")
+    return rows.join(held, "seq", "left_anti")
+
+
 def write_keyed_batch(valid: DataFrame, root: str, batch_id: int) -> None:
     """Write one batch's reduction of each keyed table.
 
@@ -158,9 +183,16 @@ def reconcile_late_stats(stats: DataFrame, events: DataFrame, date_column: str |
 
 
 def write_event_table(valid: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Append one batch of valid events to the table partitioned by UTC event date."""
-    rows = valid.withColumn("event_date", utc_date("event_time"))
-    write_batch(rows, table_dir, batch_id, ["event_date"], ["event_time"])
+    """Append one batch of valid events to the table partitioned by UTC event date, but for those it holds."""
+    run = current_run(valid.sparkSession)
+    rows = not_stored(valid, table_dir, run, batch_id).withColumn("event_date", utc_date("event_time"))
+    write_batch(rows, table_dir, batch_id, ["event_date"], ["event_time"], run)
+
+
+def write_rejected(rejected: DataFrame, quarantine_dir: str, batch_id: int) -> None:
+    """Append one batch of rejected records to the quarantine."""
+    run = current_run(rejected.sparkSession)
+    write_batch(not_stored(rejected, quarantine_dir, run, batch_id), quarantine_dir, batch_id, run=run)
 
 
 def ingest_raw_batch(raw: DataFrame, table_dir: str, quarantine_dir: str) -> None:
@@ -169,7 +201,7 @@ def ingest_raw_batch(raw: DataFrame, table_dir: str, quarantine_dir: str) -> Non
     try:
         valid, rejected = split_invalid(events)
         write_event_table(valid, table_dir, 0)
-        write_batch(rejected, quarantine_dir, 0)
+        write_rejected(rejected, quarantine_dir, 0)
     finally:
         events.unpersist()
 

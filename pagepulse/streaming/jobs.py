@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +30,12 @@ from pagepulse.plans.jobs import (
     write_batch,
     write_event_table,
     write_keyed_batch,
+    write_rejected,
 )
+from pagepulse.plans.unique_events import add_unique_events
+from pagepulse.session import is_folder
 from pagepulse.streaming.sinks import start_file_sink, topic_records
-from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, is_folder, read_frame_stream, read_topic_stream
+from pagepulse.streaming.sources import KafkaTopic, ParquetFolder, read_frame_stream, read_topic_stream
 
 WATERMARK_DELAY = "10 minutes"
 
@@ -114,6 +118,20 @@ def start_normalizer(
 # Ingest -------------------------------------------------------------------------
 
 
+def _start_ingest(events: DataFrame, write_valid: Callable[[DataFrame, int], None], quarantine_dir: str, checkpoint: str, trigger_once: bool) -> StreamingQuery:
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            valid, rejected = split_invalid(batch)
+            write_valid(valid, batch_id)
+            write_rejected(rejected, quarantine_dir, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger_once).start()
+
+
 def start_ingest(
     spark: SparkSession,
     source: KafkaTopic | ParquetFolder,
@@ -121,27 +139,28 @@ def start_ingest(
     quarantine_dir: str,
     checkpoint: str,
     trigger_once: bool = True,
-    with_event_id: bool = False,
 ) -> StreamingQuery:
     """Raw records to the event table, partitioned by event date; invalid ones quarantined.
 
     Each micro-batch has its own folder in both outputs, which a retry of the
-    batch writes anew. With ``with_event_id`` the table also holds the ids that
-    ``unique_events`` recognises repeated events by.
+    batch writes anew. Records that the outputs hold already, such as after a start
+    on a new checkpoint, are left out.
     """
-    events = normalize_events(read_new_records(spark, source), with_event_id=with_event_id)
+    events = normalize_events(read_new_records(spark, source))
+    return _start_ingest(events, lambda valid, batch_id: write_event_table(valid, table_dir, batch_id), quarantine_dir, checkpoint, trigger_once)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            valid, rejected = split_invalid(batch)
-            write_event_table(valid, table_dir, batch_id)
-            write_batch(rejected, quarantine_dir, batch_id)
-        finally:
-            batch.unpersist()
 
-    writer = events.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger_once).start()
+def start_unique_ingest(
+    spark: SparkSession,
+    source: KafkaTopic | ParquetFolder,
+    table_root: str,
+    quarantine_dir: str,
+    checkpoint: str,
+    trigger_once: bool = True,
+) -> StreamingQuery:
+    """As ``start_ingest``, into a table that holds each source event once although the feed repeats some."""
+    events = normalize_events(read_new_records(spark, source), with_event_id=True)
+    return _start_ingest(events, lambda valid, batch_id: add_unique_events(valid, table_root, batch_id), quarantine_dir, checkpoint, trigger_once)
 
 
 # Closed-hour rollup -------------------------------------------------------------------

@@ -12,9 +12,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagepulse.operators.keyed import reduce_latest, unique_events
+from pagepulse.operators.keyed import reduce_latest
 from pagepulse.operators.normalize import read_event_values
-from pagepulse.plans.jobs import read_event_table, write_snapshot
+from pagepulse.plans.jobs import read_event_table
+from pagepulse.plans.unique_events import read_unique_events
 from pagepulse.session import work_dir
 from pagepulse.streaming import jobs
 from pagepulse.streaming.sinks import await_query, latest_version, start_file_sink
@@ -65,18 +66,12 @@ def run_ingest_raw_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_ingest_unique_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ingest raw records, then store each source event once although the feed repeats some after a reconnect.
-
-    The stream appends every valid record. The stored table is reduced from all
-    batches, so the first record of an event stands for it whenever it came.
-    """
+    """Ingest raw records into a table that holds each source event once although the feed repeats some after a reconnect."""
     out = work_dir(spark, "ingest_unique_events")
-    landed, quarantine = os.path.join(out, "landed"), os.path.join(out, "quarantine")
+    table, quarantine = os.path.join(out, "table"), os.path.join(out, "quarantine")
     source = parquet_table_source(spark, tables_dir, "raw_messages")
-    await_query(jobs.start_ingest(spark, source, landed, quarantine, os.path.join(out, "checkpoint"), with_event_id=True))
-    unique = unique_events(read_event_table(spark, landed))
-    table = write_snapshot(unique, os.path.join(out, "events"), ["event_date"], ["event_time"])
-    return table.select("seq", "event_id", *SEVEN, "event_date")
+    await_query(jobs.start_unique_ingest(spark, source, table, quarantine, os.path.join(out, "checkpoint")))
+    return read_unique_events(spark, table).select("seq", "event_id", *SEVEN, "event_date")
 
 
 def run_read_event_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

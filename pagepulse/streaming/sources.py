@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pagepulse.schemas import EVENT_SCHEMA, FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
+from pagepulse.session import is_folder
 
 # Kafka has no single arrival counter across partitions; records get a
 # deterministic stand-in: the offset with the partition in the low bits.
@@ -37,13 +38,6 @@ class ParquetFolder:
     max_files_per_trigger: int | None = None
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether ``path``, in whatever file system its scheme names, is a folder."""
-    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    files = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return files.exists(place) and files.getFileStatus(place).isDirectory()
-
-
 def parquet_table_source(spark: SparkSession, tables_dir: str, name: str) -> ParquetFolder:
     """The landed table ``<name>.parquet`` as a stream source (file or folder)."""
     path = os.path.join(tables_dir, f"{name}.parquet")

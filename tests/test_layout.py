@@ -26,8 +26,9 @@ def test_only_one_json_object_counts(spark):
     # Texts made up for the test.
     whole = '{"page_id": 7, "page_title": "A"}'
     texts = [whole, f" {whole}\n", whole + "}", whole + " garbage }", whole + whole, f"{whole},{whole}", "[1]", "42", ""]
+    texts += [whole + "]", whole + " ] garbage", whole + "],[1", whole + "],0", whole[:-1] + ', "a": [{}]}', whole[:-1] + ', "a": [{}]}]']
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select(parse_event_json("t")["page_id"].alias("id"))
-    assert [row.id for row in rows.collect()] == [7, 7] + [None] * 7
+    assert [row.id for row in rows.collect()] == [7, 7] + [None] * 11 + [7, None]
 
 
 def test_repeated_keys_are_json(spark):
