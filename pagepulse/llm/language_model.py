@@ -2,8 +2,9 @@
 
 Level 1 holds every word of the training texts by its 64-bit hash, in order.
 Level k holds all word sequences of length k, each as the place of its first
-k - 1 words in the level above and the place of its last word. Sorted, these pairs are rising numbers, and a sequence is found by
-searching among those that begin with its context. Texts end with an end mark,
+k - 1 words in the level above and the place of its last word. Sorted, these pairs
+are rising numbers, and a sequence is found by searching among those that begin
+with its context. Texts end with an end mark,
 which is also the context of their first word.
 
 Probabilities are smoothed by absolute discounting: a sequence keeps its count
@@ -85,12 +86,51 @@ def _unpack(stored: np.ndarray) -> np.ndarray:
     return 10.0 ** (stored / -STEPS_PER_DIGIT)
 
 
+@dataclass
+class Ranges:
+    """Where consecutive ranges of sequences begin: at the place of a context and that of the word after it.
+
+    In a range, a sequence is one number: how many contexts it is from the first
+    one, times the ``vocabulary``, plus its word. So numbers stay small however
+    many sequences there are. Single words have no context; their number is the
+    word's hash.
+    """
+
+    contexts: np.ndarray
+    words: np.ndarray
+    vocabulary: int = 0
+
+    def find(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The range of each sequence; the first range for those before it."""
+        distinct, size = np.unique(self.contexts), U64(self.vocabulary)
+        at = np.maximum(np.searchsorted(distinct, context, side="right") - 1, 0)
+        # After a context that begins no range comes the last word of the one before.
+        asked = at.astype(U64) * size + np.where(distinct[at] == context, word, size - U64(1))
+        begins = np.searchsorted(distinct, self.contexts).astype(U64) * size + self.words
+        return np.maximum(np.searchsorted(begins, asked, side="right") - 1, 0)
+
+    def numbers(self, which: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The numbers in range ``which``; 0 for contexts before it."""
+        first = self.contexts[which]
+        return np.where(context < first, U64(0), (context - first) * U64(self.vocabulary) + word)
+
+    def context_of(self, which: int, numbers: np.ndarray) -> np.ndarray:
+        return (self.contexts[which] + numbers // U64(self.vocabulary)).astype(np.int64)
+
+
+def _groups(which: np.ndarray):
+    """Each value in ``which``, with the places that hold it."""
+    order = np.argsort(which, kind="stable")
+    for group in np.split(order, np.flatnonzero(np.diff(which[order])) + 1) if len(order) else []:
+        yield int(which[group[0]]), group
+
+
 @dataclass
 class Level:
     """The sorted sequences of one length, in consecutive ranges."""
 
     folders: list[str]  # of each range
-    firsts: list[int]  # the first number of each range
+    begins: Ranges
     sizes: list[int]
     totals: list[int]  # the summed counts of each range
     _ranges: dict = field(default_factory=dict, repr=False)
@@ -108,17 +148,17 @@ class Level:
 
     def _split(self, bounds: np.ndarray, asked: np.ndarray):
         """The ranges that hold ``asked``, each with whom it concerns."""
-        shard = np.maximum(np.searchsorted(bounds, asked, side="right") - 1, 0)
-        order = np.argsort(shard, kind="stable")
-        for group in np.split(order, np.flatnonzero(np.diff(shard[order])) + 1) if len(order) else []:
-            yield int(shard[group[0]]), group
-
-    def search(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each number, or of the next greater one, and whether it is there."""
-        place, found = np.zeros(len(numbers), dtype=np.int64), np.zeros(len(numbers), dtype=bool)
-        for shard, group in self._split(np.array(self.firsts, dtype=U64), numbers) if self.sizes else []:
-            at, found[group] = self.coded(shard).successor(numbers[group])
-            place[group] = at + self.offsets[shard]
+        return _groups(np.maximum(np.searchsorted(bounds, asked, side="right") - 1, 0))
+
+    def search(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each sequence, or of the next greater one, and whether it is there."""
+        context, word = context.astype(U64), word.astype(U64)
+        place, found = np.zeros(len(word), dtype=np.int64), np.zeros(len(word), dtype=bool)
+        for shard, group in _groups(self.begins.find(context, word)) if self.sizes else []:
+            numbers, which = np.unique(self.begins.numbers(shard, context[group], word[group]), return_inverse=True)
+            at, there = self.coded(shard).successor(numbers)
+            place[group] = at[which] + self.offsets[shard]
+            found[group] = there[which] & (context[group] >= self.begins.contexts[shard])
         return place, found
 
     @cached_property
@@ -215,7 +255,8 @@ class NgramModel:
         missed = np.flatnonzero(place == -2)
         if len(missed):
             new = list({tokens[k] for k in missed.tolist()})
-            at, found = self.levels[0].search(_hashes(new))
+            hashes = _hashes(new)
+            at, found = self.levels[0].search(np.zeros_like(hashes), hashes)
             met = dict(zip(new, np.where(found, at, -1).tolist()))
             place[missed] = [met[tokens[k]] for k in missed.tolist()]
             if len(self.known) + len(met) > KNOWN_WORDS:
@@ -236,33 +277,31 @@ class NgramModel:
             before = self.contexts(places[-1], starts, k)
             # A sequence that is stored ends with a shorter one that is.
             asked = np.flatnonzero((before >= 0) & (places[-1] >= 0))
-            numbers, which = np.unique(self._join(before[asked], words[asked]), return_inverse=True)
-            at, found = self.levels[k].search(numbers)
+            at, found = self.levels[k].search(before[asked], words[asked])
             place = np.full(len(words), -1)
-            place[asked] = np.where(found, at, -1)[which]
+            place[asked] = np.where(found, at, -1)
             places.append(place)
         return places
 
-    def _join(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        return context.astype(U64) * U64(self.vocabulary) + word.astype(U64)
-
-    def longer(self, chunk: Chunk) -> np.ndarray:
-        """The numbers, for the next level, of all sequences in ``chunk``."""
+    def longer(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+        """The context and the last word of all sequences in ``chunk`` for the next level."""
         words = self.places(chunk.tokens)
         ending = self.sequences(words, chunk.starts)[-1]
         before = self.contexts(ending, chunk.starts, len(self.levels))
         use = (before >= 0) & (ending >= 0)
-        return self._join(before[use], words[use])
+        return before[use].astype(U64), words[use].astype(U64)
 
-    def bounds(self) -> np.ndarray:
-        """Numbers that divide the next level into ranges of about ``SHARD_ENTRIES`` occurrences.
+    def next_ranges(self) -> Ranges:
+        """Ranges of the next level, of about ``SHARD_ENTRIES`` occurrences each.
 
         They follow from the counts: a context has as many sequences after it as
         it occurs, and what follows a frequent one is spread about as all words are.
         """
         ranges = 1 + sum(self.levels[-1].totals) // SHARD_ENTRIES
-        context, inner = self.levels[-1].reached(np.arange(1, ranges) / ranges)
-        return self._join(context, self.levels[0].reached(inner)[0])
+        context, inner = self.levels[-1].reached(np.arange(1, ranges) / ranges) if ranges > 1 else (np.zeros(0), np.zeros(0))
+        word = self.levels[0].reached(inner)[0] if ranges > 1 else np.zeros(0)
+        begins = np.r_[np.zeros((1, 2), dtype=U64), np.c_[context, word].astype(U64)]
+        return Ranges(begins[:, 0], begins[:, 1], self.vocabulary)
 
     def score(self, chunk: Chunk) -> list[np.ndarray]:
         """Per text: tokens, known tokens, and its log10 probability by single words and by the model."""
@@ -291,12 +330,12 @@ class NgramModel:
         place = np.arange(level.offsets[shard], level.offsets[shard + 1])
         counts = np.diff(level.array(shard, "sums"))
         if length > 1:
-            context = (level.coded(shard).decode() // U64(self.vocabulary)).astype(np.int64)
+            context = level.begins.context_of(shard, level.coded(shard).decode())
             share = (counts - DISCOUNT) / self.levels[length - 2].counts(context)
             _save(f"{level.folders[shard]}/share.npy", _pack(share))
         if length < len(self.levels):
             after, edges = self.levels[length], np.r_[place, place[-1] + 1]
-            first, _ = after.search(edges.astype(U64) * U64(self.vocabulary))
+            first, _ = after.search(edges, np.zeros_like(edges))
             used = np.diff(after.counted_before(first)) - DISCOUNT * np.diff(first)
             _save(f"{level.folders[shard]}/rest.npy", _pack(1 - used / counts))
 
@@ -320,19 +359,35 @@ def _count_words(batches):
     yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
 
 
-def _count_sequences(batches, model: NgramModel, bounds: np.ndarray):
+def _block(numbers: np.ndarray, counts: np.ndarray) -> bytes:
+    """Rising ``numbers`` and their ``counts`` in few bytes: steps and counts are small, so their high bytes are alike."""
+    steps = np.diff(numbers, prepend=U64(0)).view(np.uint8).reshape(-1, 8)
+    return pa.compress(np.r_[steps.T.ravel(), counts.astype(np.uint32).view(np.uint8).reshape(-1, 4).T.ravel()], "zstd", asbytes=True)
+
+
+def _open_block(block: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
+    data = np.frombuffer(pa.decompress(block, 12 * size, "zstd"), dtype=np.uint8)
+    steps, counts = data[: 8 * size].reshape(8, -1).T, data[8 * size :].reshape(4, -1).T
+    return np.cumsum(np.ascontiguousarray(steps).view(U64).ravel()), np.ascontiguousarray(counts).view(np.uint32).ravel()
+
+
+BLOCKS = pa.schema([("range", pa.int32()), ("size", pa.int32()), ("block", pa.binary())])
+
+
+def _count_sequences(batches, model: NgramModel, ranges: Ranges):
+    """The sequences of the next level and their counts, in blocks for the ranges they belong to."""
+
     def counted():
-        numbers, counts = np.unique(np.concatenate(held), return_counts=True)
-        edges = [0, *np.searchsorted(numbers, bounds), len(numbers)]
-        for k, part in enumerate(map(slice, edges, edges[1:])):
-            for rows in _rows(numbers[part], counts[part]):
-                yield rows.append_column("range", pa.array(np.full(len(rows), k, dtype=np.int32)))
+        context, word = (np.concatenate(part) for part in zip(*held))
+        for which, group in _groups(ranges.find(context, word)):
+            numbers, counts = np.unique(ranges.numbers(which, context[group], word[group]), return_counts=True)
+            yield pa.RecordBatch.from_pylist([{"range": which, "size": len(numbers), "block": _block(numbers, counts)}], BLOCKS)
 
     held, size = [], 0
     for batch in batches:
         for chunk in _token_chunks(batch.column(0)):
             held.append(model.longer(chunk))
-            size += len(held[-1])
+            size += len(held[-1][0])
             if size > COUNTED_TOKENS:
                 yield from counted()
                 held, size = [], 0
@@ -340,33 +395,56 @@ def _count_sequences(batches, model: NgramModel, bounds: np.ndarray):
         yield from counted()
 
 
-def _write_level(ranged: DataFrame, path: str) -> Level:
-    """Add up ``number, n`` and write each partition, a range of numbers, to a folder of files in ``path``."""
+def _write_range(path: str, numbers: np.ndarray, n: np.ndarray) -> tuple[str, int, int]:
+    """Add up the counts ``n`` of equal ``numbers``, write one range to a folder in ``path``, and return the folder, its size and total."""
+    order = np.argsort(numbers)
+    numbers, n = numbers[order], n[order]
+    first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
+    numbers, sums = numbers[first], np.r_[0, np.cumsum(np.add.reduceat(n, first, dtype=np.int64))]
+    folder, coded = f"{path}/{TaskContext.get().partitionId()}", EliasFano.encode(numbers)
+    for name in EliasFano.FIELDS:
+        _save(f"{folder}/{name}.npy", getattr(coded, name))
+    _save(f"{folder}/sums.npy", sums.astype(np.min_scalar_type(sums[-1])))
+    return folder, len(numbers), int(sums[-1])
+
+
+RANGE = "folder string, size long, total long, first long"
+
+
+def _write_words(words: DataFrame, path: str) -> Level:
+    """The level of single words from ``number, n``, partitioned by ranges of numbers."""
 
     def write(batches):
         parts = [(b.column(0).to_numpy().view(U64), b.column(1).to_numpy()) for b in batches if b.num_rows]
-        if not parts:
-            return
-        numbers, n = (np.concatenate(column) for column in zip(*parts))
-        order = np.argsort(numbers)
-        numbers, n = numbers[order], n[order]
-        first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
-        numbers, sums = numbers[first], np.r_[0, np.cumsum(np.add.reduceat(n, first))]
-        folder, coded = f"{path}/{TaskContext.get().partitionId()}", EliasFano.encode(numbers)
-        for name in EliasFano.FIELDS:
-            _save(f"{folder}/{name}.npy", getattr(coded, name))
-        _save(f"{folder}/sums.npy", sums.astype(np.min_scalar_type(sums[-1])))
-        row = {"folder": folder, "first": int(numbers[:1].view(np.int64)[0]), "size": len(numbers), "total": int(sums[-1])}
-        yield pa.RecordBatch.from_pylist([row])
-
-    written = ranged.select("number", "n").mapInArrow(write, "folder string, first long, size long, total long").collect()
-    rows = sorted(written, key=lambda row: row["first"] % (1 << 64))
-    return Level(
-        [row["folder"] for row in rows],
-        [row["first"] % (1 << 64) for row in rows],
-        [row["size"] for row in rows],
-        [row["total"] for row in rows],
-    )
+        if parts:
+            numbers, n = (np.concatenate(column) for column in zip(*parts))
+            folder, size, total = _write_range(path, numbers, n)
+            first = int(numbers.min().view(np.int64))
+            yield pa.RecordBatch.from_pylist([{"folder": folder, "size": size, "total": total, "first": first}])
+
+    rows = sorted(words.mapInArrow(write, RANGE).collect(), key=lambda row: row["first"] % (1 << 64))
+    firsts = np.array([row["first"] for row in rows], dtype=np.int64).view(U64)
+    return Level([row["folder"] for row in rows], Ranges(np.zeros_like(firsts), firsts), *_sizes(rows))
+
+
+def _write_sequences(blocks: DataFrame, ranges: Ranges, path: str) -> Level:
+    """The level of the sequences in ``blocks``, one partition for each of the ``ranges``."""
+
+    def write(batches):
+        rows = [row for batch in batches for row in batch.to_pylist()]
+        if rows:
+            numbers, n = (np.concatenate(column) for column in zip(*(_open_block(row["block"], row["size"]) for row in rows)))
+            folder, size, total = _write_range(path, numbers, n)
+            yield pa.RecordBatch.from_pylist([{"folder": folder, "size": size, "total": total, "first": rows[0]["range"]}])
+
+    rows = sorted(blocks.mapInArrow(write, RANGE).collect(), key=lambda row: row["first"])
+    used = np.array([row["first"] for row in rows], dtype=np.int64)
+    begins = Ranges(ranges.contexts[used], ranges.words[used], ranges.vocabulary)
+    return Level([row["folder"] for row in rows], begins, *_sizes(rows))
+
+
+def _sizes(rows) -> tuple[list[int], list[int]]:
+    return [row["size"] for row in rows], [row["total"] for row in rows]
 
 
 def train(documents: DataFrame, text: str = "text", order: int = ORDER) -> NgramModel:
@@ -378,15 +456,15 @@ def train(documents: DataFrame, text: str = "text", order: int = ORDER) -> Ngram
     words = texts.mapInArrow(_count_words, counted).repartition("number").groupBy("number").agg(F.sum("n").alias("n"))
     words = write_table(words, f"{root}/words")
     unsigned = F.expr("number ^ (-9223372036854775807L - 1)")  # sorts as the number without its sign would
-    levels = [_write_level(words.repartitionByRange(1 + words.count() // SHARD_ENTRIES, unsigned), f"{root}/1")]
+    levels = [_write_words(words.repartitionByRange(1 + words.count() // SHARD_ENTRIES, unsigned), f"{root}/1")]
     for length in range(2, order + 1):
-        if sum(levels[-1].sizes) * sum(levels[0].sizes) >= 1 << 64:
-            raise ValueError(f"too many sequences of {length - 1} words to number those of {length}")
+        if not levels[-1].sizes:
+            break
         model = NgramModel(list(levels))
-        bounds = model.bounds() if levels[-1].sizes else np.zeros(0, dtype=U64)
-        shared = spark.sparkContext.broadcast((model, bounds))  # the places of the model's files, not their content
-        longer = texts.mapInArrow(lambda batches, shared=shared: _count_sequences(batches, *shared.value), f"{counted}, range int")
-        levels.append(_write_level(longer.repartitionById(len(bounds) + 1, "range"), f"{root}/{length}"))
+        ranges = model.next_ranges()
+        shared = spark.sparkContext.broadcast((model, ranges))  # the places of the model's files, not their content
+        longer = texts.mapInArrow(lambda batches, shared=shared: _count_sequences(batches, *shared.value), "range int, size int, block binary")
+        levels.append(_write_sequences(longer.repartitionById(len(ranges.contexts), "range"), ranges, f"{root}/{length}"))
         if not levels[-1].sizes:
             levels.pop()
             break
