@@ -105,7 +105,8 @@ class Ranges:
         distinct, size = np.unique(self.contexts), U64(self.vocabulary)
         at = np.maximum(np.searchsorted(distinct, context, side="right") - 1, 0)
         # After a context that begins no range comes the last word of the one before.
-        asked = at.astype(U64) * size + np.where(distinct[at] == context, word, size - U64(1))
+        last = U64(max(self.vocabulary - 1, 0))
+        asked = at.astype(U64) * size + np.where(distinct[at] == context, word, last)
         begins = np.searchsorted(distinct, self.contexts).astype(U64) * size + self.words
         return np.maximum(np.searchsorted(begins, asked, side="right") - 1, 0)
 
@@ -120,6 +121,10 @@ class Ranges:
 
 def _groups(which: np.ndarray):
     """Each value in ``which``, with the places that hold it."""
+    if len(which) and (which == which[0]).all():
+        yield int(which[0]), np.arange(len(which))
+        return
+    which = which.astype(np.min_scalar_type(which.max(initial=0)))  # small numbers are sorted in one pass
     order = np.argsort(which, kind="stable")
     for group in np.split(order, np.flatnonzero(np.diff(which[order])) + 1) if len(order) else []:
         yield int(which[group[0]]), group
