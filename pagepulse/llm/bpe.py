@@ -54,6 +54,7 @@ class MergeAutomaton:
         self.arcs: dict[tuple[int, int], bool] = {}
         self.steps: dict[int, int] = {}  # table of the tokens' bytes: 256 times a node plus a byte, to the next node
         self.ends: list[int] = [-1]  # the token that ends at each node, or -1
+        self.longest = max(map(len, labels.values()))
         for token, label in labels.items():
             if len(label) == 1:
                 self._add_label(token, label)
@@ -89,7 +90,7 @@ class MergeAutomaton:
     def _tokens_from(self, word: bytes, start: int) -> list[tuple[int, int]]:
         """The tokens that ``word`` spells from ``start``, shortest first, each after its end."""
         found, node, step, ends, place = [], 0, self.steps.get, self.ends, start
-        for byte in word[start:]:
+        for byte in word[start : start + self.longest]:
             node = step(node << 8 | byte)
             if node is None:
                 break
@@ -202,8 +203,9 @@ def token_ids(spark: SparkSession, tokenizer: ByteBpe, text: Column) -> Column:
 
 
 def encode_documents(documents: DataFrame, tokenizer: ByteBpe, text: str = "text") -> DataFrame:
-    """``documents`` with ``token_ids`` in place of their texts."""
-    encoded = documents.withColumn(text, token_ids(documents.sparkSession, tokenizer, F.col(text)))
+    """``documents`` with ``token_ids`` in place of their texts, and of another column of that name."""
+    others = [name for name in documents.columns if name != "token_ids" or name == text]
+    encoded = documents.select(*[F.col(f"`{name}`") for name in others]).withColumn(text, token_ids(documents.sparkSession, tokenizer, F.col(text)))
     return encoded.withColumnRenamed(text, "token_ids")
 
 

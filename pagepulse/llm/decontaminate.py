@@ -22,6 +22,7 @@ WINDOW_WORDS = 10
 MAX_BROADCAST_WINDOWS = 5_000_000
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_AND_GAP = r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)"
+SEPARATORS_IN_CASE = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"  # of texts whose A-Z are as they were
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -86,7 +87,7 @@ def find_leaks(
 ) -> DataFrame:
     """Every document row with what it shares with the test items.
 
-    Adds the struct ``into``: ``n_words``, the hit word ranges ``ranges`` (first word and
+    Adds the struct ``into``, in place of a column of that name: ``n_words``, the hit word ranges ``ranges`` (first word and
     the one after the last, from 0), ``n_hit`` and the sorted ``item_ids``.
     """
     windows = item_windows(items, item_id, item_text, width)
@@ -129,7 +130,8 @@ def find_leaks(
         F.aggregate("_ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"]).alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda h: h["item_ids"])))).alias("item_ids"),
     )
-    return ranged.select("_row.*", leak.alias(into))
+    kept = [F.col(f"_row.`{name}`") for name in documents.columns if name != into]
+    return ranged.select(*kept, leak.alias(into))
 
 
 def drop_leaking_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -139,9 +141,10 @@ def drop_leaking_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
 
 def remove_leaked_spans(documents: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """All documents, with the words of test passages cut out of their texts."""
+    before = F.regexp_extract(text, f"^{SEPARATORS_IN_CASE}", 0)
     pieces = F.regexp_extract_all(F.col(text), F.lit(WORD_AND_GAP), F.lit(1))
     kept = F.filter(pieces, lambda _, i: ~F.exists("_leak.ranges", lambda r: (i >= r["first"]) & (i < r["last"])))
-    cleaned = F.when(F.col("_leak.n_hit") > 0, F.array_join(kept, "")).otherwise(F.col(text))
+    cleaned = F.when(F.col("_leak.n_hit") > 0, F.concat(before, F.array_join(kept, ""))).otherwise(F.col(text))
     return find_leaks(documents, items, text=text, into="_leak").withColumn(text, cleaned).select(documents.columns)
 
 

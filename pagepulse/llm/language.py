@@ -241,12 +241,13 @@ def train(
     labelled = documents.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"))
     pick = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("chars"), F.min(pick).alias("least"))
     sample = (
         labelled.join(F.broadcast(sizes), "lang")  # one row per language
-        .select("lang", "text", pick.alias("pick"))
-        .where(F.col("pick") < F.lit(float(sample_chars)) / F.col("chars"))
+        .select("lang", "text", "chars", "least", pick.alias("pick"))
+        # A language of few, long texts keeps at least one.
+        .where((F.col("pick") < F.lit(float(sample_chars)) / F.col("chars")) | (F.col("pick") == F.col("least")))
         .dropDuplicates(["lang", "text"])
     )
 

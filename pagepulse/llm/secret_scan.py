@@ -2,15 +2,16 @@
 
 Every text is scanned for assigned credentials, access keys and long
 hexadecimal strings. Then its encoded parts are unwrapped and scanned as well:
-URL escapes, Unicode escapes, base64, also broken over lines, and what gzip or
-zlib compressed inside it. Decoded bytes are read as UTF-8 or else Latin-1, and
-as UTF-16 if they hold zero bytes. Unwrapped texts go back on the worklist until nothing new appears; a text
-that was met before in the same document is not taken again. Whatever is found
-in a layer is reported where it stands in the original text.
-
-A null text is scanned as an empty one. Texts are scanned whole. A compressed
-part that would grow beyond ``MAX_LAYER_CHARS`` is not unwrapped but reported
-as ``opaque``.
+URL escapes, Unicode escapes, base64, also broken over lines or with other
+characters right before it, and what gzip or zlib compressed inside it. Compressed
+data without a header is found if it begins within four characters. Decoded bytes
+are read as UTF-8 or else Latin-1, and as UTF-16 if they hold zero bytes. Unwrapped
+texts go back on the worklist until nothing new appears; a text that was met before
+in the same document is not taken again. Whatever is found in a layer is reported
+where it stands in the original text.
+
+A null text is scanned as an empty one. Texts are scanned whole. What a compressed
+part holds is scanned in overlapping pieces of ``PIECE_BYTES``, however large it is.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from __future__ import annotations
 import base64
 import re
 import zlib
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -27,9 +29,10 @@ from pyspark.sql import functions as F
 
 from pagepulse.sources.tables import read_table
 
-MAX_LAYER_CHARS = 16 << 20
+PIECE_BYTES = 16 << 20  # a larger compressed part is scanned in pieces
+OVERLAP_BYTES = 1 << 16
 REDACTED = "[secret]"
-KINDS = ("assign", "access", "hex", "opaque")
+KINDS = ("assign", "access", "hex")
 
 # Letters of the keywords match in either case, and only A-Z and a-z.
 _ASSIGN = re.compile(
@@ -43,6 +46,7 @@ _UNICODE = re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:[ \t]*\r?\n[ \t]*[A-Za-z0-9+/_-]++)*+={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 _COMPRESSED = re.compile(r"H4sI|e[A-P]")  # how gzip and zlib data begin in base64
+_PROBE_CHARS = 512  # of base64, to tell whether data can be compressed
 
 
 class Span(NamedTuple):
@@ -102,11 +106,12 @@ def _replace(layer: Layer, pattern: re.Pattern, decode) -> Layer | None:
     return Layer("".join(parts), np.concatenate([*starts, first[last:]]), np.concatenate([*ends, after[last:]]))
 
 
-def _percent(match: re.Match) -> str | None:
+def _percent(match: re.Match) -> str:
+    data = bytes.fromhex(match[0].replace("%", ""))
     try:
-        return bytes.fromhex(match[0].replace("%", "")).decode()
+        return data.decode()
     except UnicodeDecodeError:
-        return None
+        return data.decode("latin-1")
 
 
 def _escape(match: re.Match) -> str | None:
@@ -119,23 +124,53 @@ def _is_compressed(data: bytes) -> bool:
     return data[:2] == b"\x1f\x8b" or len(data) > 2 and data[0] == 0x78 and not (data[0] << 8 | data[1]) % 31
 
 
-def _inflate(data: bytes) -> bytes | None:
-    """``data`` decompressed until it is not compressed any more; None if that grows too large."""
-    while _is_compressed(data):
-        plain, rest = b"", data
-        while _is_compressed(rest):  # streams can follow each other
-            stream = zlib.decompressobj(zlib.MAX_WBITS | 32)
-            try:
-                plain += stream.decompress(rest, MAX_LAYER_CHARS + 1 - len(plain))
-            except zlib.error:
-                break
-            if len(plain) > MAX_LAYER_CHARS:
-                return None
-            rest = stream.unused_data
-        if rest is data:
-            return data
-        data = plain + rest
-    return data
+def _decode(packed: str) -> bytes:
+    packed = packed[: len(packed) - (len(packed) % 4 == 1)]  # a single character holds no byte
+    return base64.b64decode(packed + "=" * (-len(packed) % 4))
+
+
+def _streams(data: bytes, header: int) -> Iterator[bytes]:
+    """What the compressed streams at the start of ``data`` hold, then the rest of it; a broken stream ends early."""
+    while data and (header < 0 or _is_compressed(data)):
+        stream = zlib.decompressobj(header)
+        try:
+            while data and not stream.eof:
+                yield stream.decompress(data, PIECE_BYTES)
+                data = stream.unconsumed_tail
+        except zlib.error:
+            return
+        data = stream.unused_data
+    yield data
+
+
+def _inflate(data: bytes, header: int = zlib.MAX_WBITS | 32) -> Iterator[bytes]:
+    """``data`` decompressed until it is not compressed any more, in overlapping pieces if it is large."""
+    held = b""
+    for plain in _streams(data, header):
+        held += plain
+        if len(held) > PIECE_BYTES:
+            yield from _inflate(held) if _is_compressed(held) else [held]
+            held = held[-OVERLAP_BYTES:]
+    yield from _inflate(held) if _is_compressed(held) and held != data else [held]
+
+
+def _is_deflated(data: bytes) -> bool:
+    """Whether ``data`` is one whole stream of compressed data without a header."""
+    stream = zlib.decompressobj(-zlib.MAX_WBITS)
+    try:
+        found = bool(stream.decompress(data, PIECE_BYTES))
+    except zlib.error:
+        return False
+    return found and (bool(stream.unconsumed_tail) or stream.eof and not stream.unused_data)
+
+
+def _can_inflate(packed: str) -> bool:
+    """Whether the base64 text ``packed`` begins with compressed data."""
+    data = _decode(packed[:_PROBE_CHARS])
+    try:
+        return _is_compressed(data) and bool(zlib.decompressobj(zlib.MAX_WBITS | 32).decompress(data))
+    except zlib.error:
+        return False
 
 
 def _runs(lines: list[re.Match]) -> list[list[re.Match]]:
@@ -176,30 +211,39 @@ def _may_hold_secrets(text: str) -> bool:
     return bool(_BASE64.search(text) or "%" in text and _URL.search(text) or _UNICODE.search(text) or scan(text))
 
 
-def _unpacked(layer: Layer) -> tuple[list[Layer], list[Span]]:
-    """The texts that base64 holds in ``layer``, and the parts that are too large to unwrap."""
-    layers, opaque, positions = [], [], None
+def _unpacked(layer: Layer) -> list[Layer]:
+    """The texts that base64 holds in ``layer``.
+
+    Letters, digits, slashes and dashes before an encoded text look like a part of
+    it, so it is read from each of the first four characters on, and compressed
+    data from wherever it begins.
+    """
+    layers, positions = [], None
     for match in _BASE64.finditer(layer.text):
         for run in _runs(list(_LINE.finditer(layer.text, *match.span()))):
             packed = "".join(line[0] for line in run).replace("-", "+").replace("_", "/")
-            packed = packed[: len(packed) - (len(packed) % 4 == 1)]  # a single character holds no byte
-            data = base64.b64decode(packed + "=" * (-len(packed) % 4))
-            plain = _inflate(data)
-            low, high = run[0].start(), match.end() if run[-1].end() == match.end() - match[0].count("=") else run[-1].end()
-            if plain is None:
-                opaque.append(layer.span(low, 3, high))
-                continue
-            for text, size in _readings(plain):
-                first, after = positions = positions or layer.positions()
-                if plain is data:  # every byte stands at three quarters of its character's place
-                    place = np.concatenate([np.arange(*line.span()) for line in run])
-                    stop = np.cumsum(size)
-                    begin, end = (stop - size) * 4 // 3, np.minimum((stop * 4 + 2) // 3, len(packed))
-                    starts, ends = first[place[begin]], after[place[end - 1]]
+            high = match.end() if run[-1].end() == match.end() - match[0].count("=") else run[-1].end()
+            place = np.concatenate([np.arange(*line.span()) for line in run])
+            inner = [m.start() for m in _COMPRESSED.finditer(packed) if _can_inflate(packed[m.start() : m.start() + _PROBE_CHARS])]
+            for begin in sorted({*range(4), *inner}):
+                data = _decode(packed[begin:])
+                if begin in inner:
+                    plain = _inflate(data)
+                elif _is_deflated(data):
+                    plain = _inflate(data, -zlib.MAX_WBITS)
                 else:
-                    starts, ends = np.full(len(text), first[low]), np.full(len(text), after[high - 1])
-                layers.append(Layer(text, starts, ends))
-    return layers, opaque
+                    plain = [data]
+                for piece in plain:
+                    for text, size in _readings(piece):
+                        first, after = positions = positions or layer.positions()
+                        if piece is data:  # every byte stands at three quarters of its character's place
+                            stop = np.cumsum(size)
+                            low, last = begin + (stop - size) * 4 // 3, begin + (stop * 4 + 2) // 3
+                            starts, ends = first[place[low]], after[place[np.minimum(last, len(packed)) - 1]]
+                        else:
+                            starts, ends = np.full(len(text), first[place[begin]]), np.full(len(text), after[high - 1])
+                        layers.append(Layer(text, starts, ends))
+    return layers
 
 
 def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
@@ -211,15 +255,23 @@ def find_secrets(text: str | None) -> tuple[list[Span], list[Span]]:
         layer = worklist.pop()
         if layer.starts is not None:
             spans.update(layer.span(*found) for found in scan(layer.text))
-        found, opaque = _unpacked(layer)
-        spans.update(opaque)
+        found = _unpacked(layer)
         found += [_replace(layer, _URL, _percent) if "%" in layer.text else None]
         found += [_replace(layer, _UNICODE, _escape) if "\\" in layer.text or "&#" in layer.text else None]
         for inner in found:
             if inner is not None and inner.text not in met:
                 met.add(inner.text)
                 worklist.append(inner)
-    return open_spans, sorted(spans)
+    return open_spans, sorted({*open_spans, *_widest(spans.difference(open_spans))})
+
+
+def _widest(spans: set[Span]) -> Iterator[Span]:
+    """The ``spans`` that lie in no other of their kind: one encoded part can be read from several places on."""
+    reached = [-1] * len(KINDS)
+    for span in sorted(spans, key=lambda s: (s.start, -s.end)):
+        if span.end > reached[span.kind]:
+            reached[span.kind] = span.end
+            yield span
 
 
 def secret_spans(text: Column) -> Column:
@@ -270,7 +322,7 @@ def run_find_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(F.filter("found.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = map(counted, KINDS[:3])
+    counts = map(counted, KINDS)
     return found.select(
         "doc_id", *counts, F.sha2(written("found.base"), 256).alias("base_sha256"), written("found.all").alias("spans")
     )

@@ -38,7 +38,7 @@ def rendezvous_shard(key: Column, weights: dict[int, float]) -> Column:
 
 
 def number_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> DataFrame:
-    """Add ``slot``: the row's place in its shard, counted from 0 without gaps.
+    """Add ``slot``, in place of a column of that name: the row's place in its shard, counted from 0 without gaps.
 
     Rows are dealt to buckets by their place in the input, numbered within each
     bucket, and moved up by the rows of the buckets before it, so neither a
@@ -51,10 +51,11 @@ def number_slots(rows: DataFrame, shard: str = "shard", slot: str = "slot") -> D
     offsets = sizes.select("_shard", "_group", before.alias("_before"))
     numbered = dealt.withColumn("_place", F.row_number().over(W.partitionBy(shard, "_bucket").orderBy(F.lit(0))) - 1)
     # At most SLOT_BUCKETS rows of three numbers per shard.
+    kept = [name for name in rows.columns if name != slot]
     joined = numbered.join(
         F.broadcast(offsets), (F.col(shard) == F.col("_shard")) & (F.col("_bucket") == F.col("_group"))
     )
-    return joined.select(*rows.columns, (F.col("_before") + F.col("_place")).alias(slot))
+    return joined.select(*kept, (F.col("_before") + F.col("_place")).alias(slot))
 
 
 def shard_rows(rows: DataFrame, key: str, weights: dict[int, float]) -> DataFrame:

@@ -26,6 +26,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from pagepulse.llm.components import connected_components
@@ -193,10 +194,17 @@ def near_duplicates(
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """The documents whose id is the smallest of their group of near duplicates."""
-    groups = near_duplicates(documents)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    """One document of each group of near duplicates: that of the smallest id, and one row of those that are equal.
+
+    Rows can share an id or have none, so they are told apart by id and text.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+    groups = near_duplicates(documents.select(key.alias("doc_id"), "text"))
+    kept = groups.select(F.col("component_id").alias("_kept")).distinct()
+    rows = documents.select(F.struct("*").alias("_row"), key.alias("_key"))
+    joined = rows.join(kept, F.col("_key") == F.col("_kept"), "left_semi")
+    first = F.row_number().over(W.partitionBy("_key").orderBy(F.lit(0)))
+    return joined.withColumn("_copy", first).where(F.col("_copy") == 1).select("_row.*")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ earliest counts; each other one gets a row of its own as a repeated result.
 from __future__ import annotations
 
 import json
+import re
+from decimal import Decimal
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -52,28 +54,75 @@ def canonical(value) -> str:
         return "{" + ",".join(f"{canonical(key)}:{canonical(value[key])}" for key in keys) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(canonical, value)) + "]"
-    if isinstance(value, float) and value.is_integer() and abs(value) < 1e21:
-        value = int(value)
-    return json.dumps(value, ensure_ascii=False, allow_nan=False)
+    return _number(value) if isinstance(value, float) else json.dumps(value, ensure_ascii=False)
+
+
+def _number(value: float) -> str:
+    """The fewest digits that give ``value`` again, with an exponent only for very large and very small numbers."""
+    if value != value or value in (float("inf"), float("-inf")):
+        raise ValueError(f"{value} is not JSON")
+    if value == 0:
+        return "0"
+    digits = Decimal(repr(value)).normalize()
+    if 1e-6 <= abs(value) < 1e21:
+        return f"{digits:f}"
+    figures, _, exponent = f"{digits:e}".partition("e")
+    return f"{figures}e{int(exponent):+d}"
+
+
+def _size_rules(unit: str) -> dict:
+    return {f"min{unit}": lambda v, n: len(v) >= n, f"max{unit}": lambda v, n: len(v) <= n}
+
+
+# Schema keywords that compare a value of some type with a given one.
+_RULES = {
+    (int, float): {
+        "minimum": lambda v, n: v >= n,
+        "maximum": lambda v, n: v <= n,
+        "exclusiveMinimum": lambda v, n: v > n,
+        "exclusiveMaximum": lambda v, n: v < n,
+        "multipleOf": lambda v, n: Decimal(repr(v)) % Decimal(repr(n)) == 0,
+    },
+    str: {**_size_rules("Length"), "pattern": lambda v, p: re.search(p, v) is not None},
+    list: {**_size_rules("Items"), "uniqueItems": lambda v, on: not on or len({canonical(x) for x in v}) == len(v)},
+    dict: _size_rules("Properties"),
+}
+_COMPARED = {keyword for rules in _RULES.values() for keyword in rules}
+_STRUCTURE = {"type", "enum", "const", "properties", "required", "additionalProperties", "items", "anyOf", "oneOf", "allOf", "not"}
+_REMARKS = {"title", "description", "default", "examples", "format", "deprecated", "$schema", "$id", "$comment"}
 
 
 def violations(value, schema: dict, place: str = "arguments") -> list[str]:
-    """How ``value`` departs from ``schema`` (type, enum, properties, required, additionalProperties, items)."""
+    """How ``value`` departs from ``schema``. Keywords that are not checked are named, too."""
     if isinstance(value, dict) and set(value) == {REFERENCE}:
         return []  # another call's result, known only when it runs
-    if "type" in schema and not _TYPES[schema["type"]](value):
-        return [f"{place}: not of type {schema['type']}"]
-    found = []
-    if "enum" in schema and value not in schema["enum"]:
+    if isinstance(schema, bool):
+        return [] if schema else [f"{place}: not expected"]
+    types = schema.get("type", [])
+    types = [types] if isinstance(types, str) else types
+    if types and not any(_TYPES[name](value) for name in types):
+        return [f"{place}: not of type {' or '.join(types)}"]
+    found = [f"{place}: schema keyword {name} is not checked" for name in sorted(set(schema) - _STRUCTURE - _COMPARED - _REMARKS)]
+    allowed = schema.get("enum", []) + ([schema["const"]] if "const" in schema else [])
+    if allowed and canonical(value) not in map(canonical, allowed):
         found.append(f"{place}: not an allowed value")
+    for kind, rules in _RULES.items():
+        if isinstance(value, kind) and not isinstance(value, bool):
+            found += [f"{place}: breaks {name} {schema[name]}" for name, holds in rules.items() if name in schema and not holds(value, schema[name])]
+    found += [e for inner in schema.get("allOf", []) for e in violations(value, inner, place)]
+    for name, fits in ("anyOf", lambda n: n > 0), ("oneOf", lambda n: n == 1):
+        if name in schema and not fits(sum(not violations(value, inner, place) for inner in schema[name])):
+            found.append(f"{place}: breaks {name}")
+    if "not" in schema and not violations(value, schema["not"], place):
+        found.append(f"{place}: breaks not")
     if isinstance(value, dict):
         properties = schema.get("properties", {})
         found += [f"{place}.{name}: missing" for name in schema.get("required", []) if name not in value]
         for name, inner in value.items():
             if name in properties:
                 found += violations(inner, properties[name], f"{place}.{name}")
-            elif schema.get("additionalProperties") is False:
-                found.append(f"{place}.{name}: not expected")
+            else:
+                found += violations(inner, schema.get("additionalProperties", True), f"{place}.{name}")
     if isinstance(value, list) and "items" in schema:
         found += [e for k, inner in enumerate(value) for e in violations(inner, schema["items"], f"{place}[{k}]")]
     return found
