@@ -15,7 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pagepulse.plans import jobs, runs
+from pagepulse.functions.time import parse_range_bound
+from pagepulse.plans import jobs, runs, stored
 from pagepulse.session import build_session
 from pagepulse.streaming import jobs as stream_jobs
 from pagepulse.streaming import runs as stream_runs
@@ -25,7 +26,7 @@ from pagepulse.streaming.sources import KafkaTopic, ParquetFolder
 def runnable() -> dict:
     """Every ``run_<name>`` function, by name."""
     found = {}
-    for module in (runs, jobs, stream_runs):
+    for module in (runs, jobs, stored, stream_runs):
         for attr in dir(module):
             if attr.startswith("run_"):
                 found.setdefault(attr[4:], getattr(module, attr))
@@ -47,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     run = sub.add_parser("run", help="run one report over a folder of tables")
     run.add_argument("name")
     run.add_argument("--tables", required=True)
+    run.add_argument("--start", type=parse_range_bound, help="begin of the range, for reports over one (ISO time or date)")
+    run.add_argument("--end", type=parse_range_bound, help="end of the range")
     run.add_argument("--out", help="write the result as Parquet to this new path")
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     stream = sub.add_parser("stream", help="start a streaming job and run until stopped")
@@ -63,12 +66,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     spark = build_session()
     if args.command == "run":
-        df = runnable()[args.name](spark, args.tables)
+        bounds = {name: value for name in ("start", "end") if (value := getattr(args, name))}
+        df = runnable()[args.name](spark, args.tables, **bounds)
         if args.out:
             df.write.parquet(args.out)
         else:
             df.show(args.show, truncate=False)
         return 0
+    spark.streams.resetTerminated()  # queries that ended before are none of ours
     source = endpoint(args.source)
     if args.job in ("producer", "normalizer"):
         sink = endpoint(args.sink)
@@ -83,8 +88,12 @@ def main(argv: list[str] | None = None) -> int:
         ]
     else:
         queries = stream_jobs.start_consumer(spark, source, args.root, args.checkpoint, trigger_once=args.once)
-    for q in queries:
-        q.awaitTermination()
+    while any(query.isActive for query in queries):
+        spark.streams.awaitAnyTermination()  # raises the error of a query that failed
+        spark.streams.resetTerminated()
+    for query in queries:
+        if query.exception():
+            raise query.exception()
     return 0
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagepulse.functions.json import default_user_id as user_id_or_zero
-from pagepulse.functions.json import json_string, parse_event_json, parse_json_object
+from pagepulse.functions.json import coerce_bot_flag, json_string, parse_event_json, parse_json_object
 from pagepulse.functions.time import parse_event_time
 from pagepulse.operators.validate import one_per_seq
 from pagepulse.schemas import FLAT_EVENT_PARSE_SCHEMA, SEQ_EVENT_COLUMNS
@@ -32,8 +32,8 @@ def _parse_records(raw: DataFrame, keep: list[Column], doc: Column) -> DataFrame
 
 
 def decode_payload(raw: DataFrame, column: str = "value") -> DataFrame:
-    """Replace the binary payload with its UTF-8 text, unchanged."""
-    return raw.withColumn(column, F.col(column).cast("string"))
+    """Topic records without their key, and with the binary payload as its UTF-8 text, unchanged."""
+    return raw.drop("key").withColumn(column, F.col(column).cast("string"))
 
 
 def normalize_columns(doc: Column) -> list[Column]:
@@ -48,7 +48,7 @@ def normalize_columns(doc: Column) -> list[Column]:
         json_string(doc["meta"]["domain"]).alias("domain"),
         json_string(doc["performer"]["user_text"]).alias("user_name"),
         user_id_or_zero(doc["performer"]["user_id"]).alias("user_id"),
-        doc["performer"]["user_is_bot"].alias("user_is_bot"),
+        coerce_bot_flag(doc["performer"]["user_is_bot"]).alias("user_is_bot"),
         doc["page_id"].alias("page_id"),
         json_string(doc["page_title"]).alias("page_title"),
     ]
@@ -91,7 +91,7 @@ def flat_event_columns(doc: Column) -> list[Column]:
         json_string(doc["domain"]).alias("domain"),
         json_string(doc["user_name"]).alias("user_name"),
         doc["user_id"].alias("user_id"),
-        doc["user_is_bot"].alias("user_is_bot"),
+        coerce_bot_flag(doc["user_is_bot"]).alias("user_is_bot"),
         doc["page_id"].alias("page_id"),
         json_string(doc["page_title"]).alias("page_title"),
     ]

@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pagepulse.functions.time import hour_floor, report_bounds, to_utc, utc_date
 from pagepulse.operators import keyed, rollup
 from pagepulse.operators.normalize import normalize_records
+from pagepulse.operators.repair import repaired_events
 from pagepulse.operators.validate import split_invalid, valid_events, validate_events
 from pagepulse.plans import reports
 from pagepulse.plans.params import AS_OF
-from pagepulse.sources.tables import page_creations, raw_messages
+from pagepulse.schemas import SEQ_EVENT_COLUMNS
 from pagepulse.session import is_folder, work_dir
+from pagepulse.sources.tables import page_creations, raw_messages
 
 KEYED_TABLES = ["domain", "hour", "users", "page_by_id", "domains"]
 KEYS = {
@@ -237,6 +239,27 @@ def run_domain_statistics_from_event_table(spark: SparkSession, tables_dir: str,
     return reports.domain_statistics(rollup.hourly_domain_stats(window, unique_seq=True), as_of, hours)
 
 
+def add_repaired_events(raw: DataFrame, table_dir: str) -> DataFrame:
+    """Repair rejected raw records, add them to the event table and return them; a rerun adds nothing."""
+    repaired = repaired_events(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    write_event_table(repaired.select(*SEQ_EVENT_COLUMNS), table_dir, 0)
+    return repaired
+
+
+def read_quarantine(spark: SparkSession, quarantine_dir: str, table_dir: str) -> DataFrame:
+    """The rejected records that no repair has brought into the event table."""
+    rejected = spark.read.parquet(quarantine_dir).drop("run", "batch_id")
+    return rejected.join(read_event_table(spark, table_dir).select("seq"), "seq", "left_anti")
+
+
+def run_repair_rejected_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ingest raw records, then add those rejected ones whose fields can be read in another form."""
+    out, raw = work_dir(spark, "repaired_messages"), raw_messages(spark, tables_dir)
+    table = os.path.join(out, "events")
+    ingest_raw_batch(raw, table, os.path.join(out, "quarantine"))
+    return add_repaired_events(raw, table)
+
+
 # Snapshots ---------------------------------------------------------------------
 
 

@@ -20,7 +20,8 @@ from pagepulse.operators import creators, history, keyed, lateness, merge, reten
 from pagepulse.operators.changes import table_changes
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
-from pagepulse.operators.normalize import event_time_texts, normalize_events, normalize_records, read_event_values
+from pagepulse.operators.normalize import decode_payload, event_time_texts, normalize_events, normalize_records, read_event_values
+from pagepulse.operators.unusual import unusual_hours
 from pagepulse.operators.validate import (
     one_per_seq,
     rejected_field_counts,
@@ -152,6 +153,11 @@ def run_table_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_changes(read_table(spark, tables_dir, "page_index"), rebuilt)
 
 
+def run_unusual_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours with far more new pages than usual in a domain, such as imports or floods of spam."""
+    return unusual_hours(events(spark, tables_dir))
+
+
 # Keyed tables ----------------------------------------------------------------
 
 
@@ -352,7 +358,7 @@ def run_encode_event_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return one_per_seq(raw_messages(spark, tables_dir).select("seq", F.col("value").cast("string").alias("value")))
+    return one_per_seq(decode_payload(raw_messages(spark, tables_dir).select("seq", "value")))
 
 
 def run_normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:

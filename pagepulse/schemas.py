@@ -65,7 +65,7 @@ RAW_DOCUMENT_PARSE_SCHEMA = T.StructType(
                 [
                     T.StructField("user_text", T.VariantType()),
                     T.StructField("user_id", T.LongType()),
-                    T.StructField("user_is_bot", T.BooleanType()),
+                    T.StructField("user_is_bot", T.VariantType()),
                 ]
             ),
         ),
@@ -81,7 +81,7 @@ FLAT_EVENT_PARSE_SCHEMA = T.StructType(
         T.StructField("domain", T.VariantType()),
         T.StructField("user_name", T.VariantType()),
         T.StructField("user_id", T.LongType()),
-        T.StructField("user_is_bot", T.BooleanType()),
+        T.StructField("user_is_bot", T.VariantType()),
         T.StructField("page_id", T.LongType()),
         T.StructField("page_title", T.VariantType()),
     ]

@@ -32,7 +32,7 @@ def scan_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 def page_creations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed flat events, unvalidated."""
-    return read_table(spark, tables_dir, "page_creations").select(*SEQ_EVENT_COLUMNS)
+    return scan_table(spark, table_path(tables_dir, "page_creations"), SEQ_EVENT_COLUMNS)
 
 
 def events(spark: SparkSession, tables_dir: str) -> DataFrame:

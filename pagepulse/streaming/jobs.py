@@ -9,7 +9,6 @@ one number per record. The RocksDB store keeps it on disk.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 from collections.abc import Callable
 
@@ -302,10 +301,10 @@ def stream_distinct_domains(events: DataFrame) -> DataFrame:
 
 
 def start_update_sink(df: DataFrame, table_dir: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
-    """Update mode into batch folders; read back with ``latest_version``."""
+    """Update mode into batch folders; read back with ``latest_version``. A new checkpoint needs a new table."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.withColumn("written_at", F.lit(dt.datetime.now(dt.timezone.utc))), table_dir, batch_id)
+        write_batch(batch, table_dir, batch_id)
 
     writer = df.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, trigger_once).start()

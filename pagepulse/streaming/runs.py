@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagepulse.operators.keyed import reduce_latest
-from pagepulse.operators.normalize import read_event_values
+from pagepulse.operators.normalize import decode_payload, read_event_values
 from pagepulse.plans.jobs import read_event_table
 from pagepulse.plans.unique_events import read_unique_events
 from pagepulse.session import work_dir
@@ -37,8 +37,7 @@ def run_read_raw_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw records from the earliest offset, payload as text, replays dropped."""
     out = work_dir(spark, "read_raw_stream")
     records = jobs.drop_copies(read_topic_stream(spark, parquet_table_source(spark, tables_dir, "raw_messages")))
-    rows = records.select("seq", "topic_part", "topic_offset", "message_time", F.col("value").cast("string").alias("value"))
-    await_query(start_file_sink(rows, os.path.join(out, "records"), os.path.join(out, "checkpoint")))
+    await_query(start_file_sink(decode_payload(records), os.path.join(out, "records"), os.path.join(out, "checkpoint")))
     return spark.read.parquet(os.path.join(out, "records"))
 
 

@@ -15,9 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pagepulse.functions.json import encode_event_json
 
 
-def latest_version(rows: DataFrame, keys: list[str], order: str = "written_at") -> DataFrame:
-    """Per key, the row written last (update-mode outputs)."""
-    values = [c for c in rows.columns if c not in [*keys, order, "run", "batch_id"]]
+def latest_version(rows: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
+    """Per key, the row written last by an update-mode query, whose batches are numbered on over restarts."""
+    values = [c for c in rows.columns if c not in [*keys, order, "run"]]
     w = F.max_by(F.struct(*values), order).alias("w")
     return rows.groupBy(*keys).agg(w).select(*keys, *[F.col(f"w.{c}").alias(c) for c in values])
 

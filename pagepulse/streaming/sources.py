@@ -17,9 +17,11 @@ from pyspark.sql import types as T
 from pagepulse.schemas import EVENT_SCHEMA, FEED_FRAME_SCHEMA, TOPIC_RECORD_SCHEMA
 from pagepulse.session import is_folder
 
-# Kafka has no single arrival counter across partitions; records get a
-# deterministic stand-in: the offset with the partition in the low bits.
-KAFKA_PARTITION_BITS = 16
+# Kafka has no single arrival counter across partitions. Records are ordered by the
+# millisecond in which they reached the topic, then by the low bits of their offset
+# (more than a partition takes in a millisecond), then by partition.
+KAFKA_OFFSET_BITS = 12
+KAFKA_PARTITION_BITS = 9
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,14 @@ def read_topic_stream(spark: SparkSession, source: KafkaTopic | ParquetFolder) -
         .options(**source.options)
         .load()
     )
-    seq = F.shiftleft(F.col("offset"), KAFKA_PARTITION_BITS) + F.col("partition")
+    return kafka_records(raw)
+
+
+def kafka_records(raw: DataFrame) -> DataFrame:
+    """Records as Kafka's reader gives them, as ``TOPIC_RECORD_SCHEMA`` columns."""
+    arrival = F.shiftleft(F.unix_millis("timestamp"), KAFKA_OFFSET_BITS) + F.pmod("offset", F.lit(1 << KAFKA_OFFSET_BITS))
     return raw.select(
-        seq.alias("seq"),
+        (F.shiftleft(arrival, KAFKA_PARTITION_BITS) + F.col("partition")).alias("seq"),
         F.col("partition").alias("topic_part"),
         F.col("offset").alias("topic_offset"),
         F.col("timestamp").alias("message_time"),
@@ -84,13 +91,6 @@ def read_event_table_stream(spark: SparkSession, source: ParquetFolder) -> DataF
     return _read_parquet_stream(spark, source, EVENT_SCHEMA)
 
 
-def read_raw_stream(spark: SparkSession, source: KafkaTopic | ParquetFolder) -> DataFrame:
-    """Raw topic records with the payload as text: ``seq, topic_part, topic_offset, message_time, value``."""
-    return read_topic_stream(spark, source).select(
-        "seq", "topic_part", "topic_offset", "message_time", F.col("value").cast("string").alias("value")
-    )
-
-
 def read_frame_stream(spark: SparkSession, source: ParquetFolder) -> DataFrame:
     """Received feed frames (``seq, event, frame_id, data, received_at``) as a stream."""
     return _read_parquet_stream(spark, source, FEED_FRAME_SCHEMA)
