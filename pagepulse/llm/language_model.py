@@ -46,8 +46,7 @@ DISCOUNT = 0.75
 SHARD_ENTRIES = 4_000_000
 CHUNK_CHARS = 4_000_000
 COUNTED_TOKENS = 6_000_000  # counted in one go before they are passed on
-COUNTED_WORDS = 1_000_000  # distinct ones that are counted before they are passed on
-KNOWN_WORDS = 200_000  # whose places a worker remembers
+KNOWN_WORDS = 1_000_000  # whose places a worker remembers
 HELD_OUT_REMAINDER = 2
 STEPS_PER_DIGIT = 4096  # of stored logarithms
 END = b""
@@ -265,8 +264,9 @@ class NgramModel:
             at, found = self.levels[0].search(np.zeros_like(hashes), hashes)
             met = dict(zip(new, np.where(found, at, -1).tolist()))
             place[missed] = [met[tokens[k]] for k in missed.tolist()]
-            if len(self.known) < KNOWN_WORDS:  # frequent words are met early, and the others are not worth their place
-                self.known.update(met)
+            if len(self.known) + len(met) > KNOWN_WORDS:
+                self.known.clear()
+            self.known.update(met)
         return place
 
     def contexts(self, places: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -358,7 +358,7 @@ def _count_words(batches):
     for batch in batches:
         for chunk in _token_chunks(batch.column(0)):
             counts.update(chunk.tokens)
-            if len(counts) > COUNTED_WORDS:
+            if len(counts) > KNOWN_WORDS:
                 yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
                 counts.clear()
     yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
