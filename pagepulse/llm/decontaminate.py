@@ -2,8 +2,9 @@
 
 Test items are normalised to words and cut into windows of ten consecutive
 words; an item of fewer words is one window. The windows' hashes are broadcast
-as a hash table and every window of every document is looked up in it. Hits
-are verified word by word.
+as a hash set and every window of every document is looked up in it, in one pass
+for all lengths. Hits are reduced to one row per document and window before they
+get the window's words and items, and are then verified word by word.
 
 Only DataFrame functions are used. Null and empty texts have no words: such an
 item matches nothing and such a document is clean. Rows that repeat are judged
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pagepulse.sources.tables import read_table
 
 WINDOW_WORDS = 10
-# Windows (about 32 bytes each in the hash table) up to which the table is broadcast; beyond, both sides are shuffled.
+# Window hashes up to which the set is broadcast; beyond, both sides are shuffled.
 MAX_BROADCAST_WINDOWS = 5_000_000
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 WORD_AND_GAP = r"([^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*)"
@@ -37,9 +38,9 @@ def normalised_words(text: Column) -> Column:
     return F.array_remove(F.split(lower_ascii(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def _window_hashes(word_hashes: Column, width: int) -> Column:
+def _window_hashes(word_hashes: Column, width: Column) -> Column:
     """A hash for each run of ``width`` words, in order; none if there are fewer words."""
-    starts = F.sequence(F.lit(1), F.size(word_hashes) - (width - 1))
+    starts = F.sequence(F.lit(1), F.size(word_hashes) - width + 1)
     hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(word_hashes, i, width)))
     return F.when(F.size(word_hashes) >= width, hashes)
 
@@ -59,20 +60,29 @@ def item_windows(items: DataFrame, item_id: str, text: str, width: int = WINDOW_
     )
 
 
-def _covered(windows: Column) -> Column:
-    """Half-open word ranges that the sorted ``windows`` cover, overlapping ones joined."""
-    ranges = "array<struct<first:int,last:int>>"
+def _with_ranges(verified: DataFrame, width: int) -> DataFrame:
+    """Adds ``_ranges``: the word ranges that ``_hits`` cover, overlapping and touching ones joined.
 
-    def extend(done: Column, window: Column) -> Column:
-        end = window["start"] + F.size(window["words"])
-        last = F.try_element_at(done, F.lit(-1))
-        joined = F.struct(last["first"].alias("first"), F.greatest(last["last"], end).alias("last"))
-        new = F.struct(window["start"].alias("first"), end.alias("last"))
-        return F.when(
-            last["last"] >= window["start"], F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))
-        ).otherwise(F.concat(done, F.array(new)))
-
-    return F.aggregate(windows, F.array().cast(ranges), extend)
+    ``_hits`` is sorted by first word and end. No hit is longer than ``width``,
+    so one that begins ``width`` places earlier cannot reach a later hit.
+    """
+    longest = F.filter("_hits", lambda h, i: ~F.coalesce(F.get("_hits", i + 1)["first"] == h["first"], F.lit(False)))
+    reach = F.transform(
+        "_longest",
+        lambda _, i: F.array_max(F.slice("_longest", F.greatest(i - width + 2, F.lit(1)), F.least(i + 1, F.lit(width)))["last"]),
+    )
+    places = F.transform("_longest", lambda h, i: F.struct(i.alias("place"), h["first"].alias("first")))
+    opening = F.filter(places, lambda p: (p["place"] == 0) | (p["first"] > F.get("_reach", p["place"] - 1)))
+    after = lambda k: F.coalesce(F.get("_opening", k + 1)["place"], F.size("_reach"))
+    ranges = F.transform(
+        "_opening", lambda p, k: F.struct(p["first"].alias("first"), F.get("_reach", after(k) - 1).alias("last"))
+    )
+    return (
+        verified.withColumn("_longest", longest)
+        .withColumn("_reach", reach)
+        .withColumn("_opening", opening)
+        .withColumn("_ranges", ranges)
+    )
 
 
 def find_leaks(
@@ -93,42 +103,51 @@ def find_leaks(
     windows = item_windows(items, item_id, item_text, width)
     sizes = windows.groupBy(F.size("window_words").alias("words")).count().collect()  # at most one row per width
     widths = sorted({width, *(row["words"] for row in sizes)})
-    table = windows.groupBy("window_hash").agg(F.collect_list(F.struct("window_words", "item_ids")).alias("matches"))
+    hashes = windows.select("window_hash").distinct()
     if sum(row["count"] for row in sizes) <= MAX_BROADCAST_WINDOWS:
-        table = F.broadcast(table)
+        hashes = F.broadcast(hashes)
 
     keyed = documents.select(
         F.col(doc_id).alias("_id"),
         F.xxhash64(text).alias("_text"),
         _hash_words(normalised_words(F.col(text))).alias("_hashes"),
     )
-    looked_up = None
-    for n in widths:
-        part = keyed.select("_id", "_text", F.posexplode(_window_hashes(F.col("_hashes"), n)).alias("_start", "window_hash"))
-        looked_up = part if looked_up is None else looked_up.unionByName(part)
-    found = looked_up.join(table, "window_hash").select("_id", "_text", "_start", F.explode("matches").alias("_match"))
-    hit = F.struct(
-        F.col("_start").alias("start"), F.col("_match.window_words").alias("words"), F.col("_match.item_ids").alias("item_ids")
+    by_width = keyed.select("*", F.explode(F.array(*map(F.lit, widths))).alias("_width"))
+    looked_up = by_width.select(
+        "_id", "_text", F.posexplode(_window_hashes(F.col("_hashes"), F.col("_width"))).alias("_start", "window_hash")
     )
-    hits = found.groupBy("_id", "_text").agg(F.array_sort(F.collect_set(hit)).alias("_hits"))
+    found = looked_up.join(hashes, "window_hash", "left_semi")
+    places = found.groupBy("_id", "_text", "window_hash").agg(F.collect_set("_start").alias("starts"))
+    match = F.struct("window_words", "item_ids", "starts")
+    matches = places.join(windows, "window_hash").groupBy("_id", "_text").agg(F.collect_list(match).alias("_matches"))
 
     rows = documents.select(F.struct("*").alias("_row"), F.col(doc_id).alias("_doc"), F.xxhash64(text).alias("_body"))
-    joined = rows.join(hits, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_text")), "left")
-    words = normalised_words(F.col(f"_row.`{text}`"))
-    verified = joined.select("_row", words.alias("_words"), "_hits").select(
+    joined = rows.join(matches, F.col("_doc").eqNullSafe(F.col("_id")) & (F.col("_body") == F.col("_text")), "left")
+    split = joined.select("_row", normalised_words(F.col(f"_row.`{text}`")).alias("_words"), "_matches")
+
+    def verify(match: Column) -> Column:
+        length = F.size(match["window_words"])
+        same = F.filter(match["starts"], lambda s: F.slice("_words", s + 1, length) == match["window_words"])
+        hits = F.transform(same, lambda s: F.struct(s.alias("first"), (s + length).alias("last")))
+        return F.struct(hits.alias("hits"), match["item_ids"].alias("item_ids"))
+
+    checked = split.select(
         "_row",
         F.size("_words").alias("_n"),
-        F.filter(
-            F.coalesce(F.col("_hits"), F.array()),
-            lambda h: F.slice("_words", h["start"] + 1, F.size(h["words"])) == h["words"],
-        ).alias("_hits"),
+        F.filter(F.transform(F.coalesce("_matches", F.array()), verify), lambda m: F.size(m["hits"]) > 0).alias("_true"),
+    )
+    verified = checked.select(
+        "_row",
+        "_n",
+        F.array_sort(F.flatten("_true.hits")).alias("_hits"),
+        F.array_sort(F.array_distinct(F.flatten("_true.item_ids"))).alias("_items"),
     )
-    ranged = verified.withColumn("_ranges", _covered(F.col("_hits")))
+    ranged = _with_ranges(verified, width)
     leak = F.struct(
         F.col("_n").alias("n_words"),
         F.col("_ranges").alias("ranges"),
         F.aggregate("_ranges", F.lit(0), lambda n, r: n + r["last"] - r["first"]).alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda h: h["item_ids"])))).alias("item_ids"),
+        F.col("_items").alias("item_ids"),
     )
     kept = [F.col(f"_row.`{name}`") for name in documents.columns if name != into]
     return ranged.select(*kept, leak.alias(into))
@@ -142,10 +161,13 @@ def drop_leaking_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
 def remove_leaked_spans(documents: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """All documents, with the words of test passages cut out of their texts."""
     before = F.regexp_extract(text, f"^{SEPARATORS_IN_CASE}", 0)
-    pieces = F.regexp_extract_all(F.col(text), F.lit(WORD_AND_GAP), F.lit(1))
-    kept = F.filter(pieces, lambda _, i: ~F.exists("_leak.ranges", lambda r: (i >= r["first"]) & (i < r["last"])))
+    pieces = F.when(F.col("_leak.n_hit") > 0, F.regexp_extract_all(F.col(text), F.lit(WORD_AND_GAP), F.lit(1)))
+    starts = F.concat(F.array(F.lit(0)), F.col("_leak.ranges.last"))
+    ends = F.concat(F.col("_leak.ranges.first"), F.array(F.size("_pieces")))
+    kept = F.flatten(F.zip_with(starts, ends, lambda start, end: F.slice("_pieces", start + 1, end - start)))
     cleaned = F.when(F.col("_leak.n_hit") > 0, F.concat(before, F.array_join(kept, ""))).otherwise(F.col(text))
-    return find_leaks(documents, items, text=text, into="_leak").withColumn(text, cleaned).select(documents.columns)
+    found = find_leaks(documents, items, text=text, into="_leak").withColumn("_pieces", pieces)
+    return found.withColumn(text, cleaned).select(documents.columns)
 
 
 def run_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
