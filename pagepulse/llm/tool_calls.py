@@ -17,6 +17,7 @@ from __future__ import annotations
 import json
 import re
 from decimal import Decimal
+from graphlib import CycleError, TopologicalSorter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 from pagepulse.llm.storage import cut_lineage
 
 REFERENCE = "$result"
+# References between the calls of a conversation up to which one task orders them (some 200 bytes each).
+MOST_LINKS = 200_000
 _TYPES = {
     "string": lambda v: isinstance(v, str),
     "boolean": lambda v: isinstance(v, bool),
@@ -146,17 +149,26 @@ def _check_arguments(name: str | None, arguments: str | None, schemas: dict[str,
     return canonical(value), errors, sorted(references(value))
 
 
-def _steps(calls: DataFrame) -> DataFrame:
-    """``conv, id, step``: 0 for calls that refer to none, else one more than the latest they refer to.
+def _order(links: pd.DataFrame) -> pd.DataFrame:
+    """The steps of one conversation's calls; none for those in or behind a circle of references."""
+    sorter = TopologicalSorter()
+    for call, need in zip(links["id"], links["need"]):
+        sorter.add(call, need)
+    try:
+        sorter.prepare()
+    except CycleError:
+        pass  # the calls outside the circle can still be ordered
+    found, step = [], 0
+    while ready := sorter.get_ready():
+        found += [(links["conv"].iloc[0], call, step) for call in ready]
+        sorter.done(*ready)
+        step += 1
+    return pd.DataFrame(found, columns=["conv", "id", "step"])
 
-    Takes a round for each link of the longest chain of references. Calls in or
-    behind a circle of references get no row.
-    """
-    known = calls.select("conv", "id").where(F.col("id").isNotNull()).distinct()
-    wanted = calls.select("conv", "id", F.explode("needs").alias("need")).distinct()
-    waiting = cut_lineage(wanted.join(known.withColumnRenamed("id", "need"), ["conv", "need"], "left_semi"))
-    steps = done = known.join(waiting, ["conv", "id"], "left_anti").withColumn("step", F.lit(0))
-    step = 0
+
+def _steps_by_round(waiting: DataFrame, done: DataFrame) -> DataFrame:
+    """The steps of the calls in ``waiting``, a round of jobs for each link of the longest chain."""
+    steps, step = done.limit(0), 0
     while not waiting.isEmpty():
         step += 1
         still = cut_lineage(waiting.join(done.select("conv", F.col("id").alias("need")), ["conv", "need"], "left_anti"))
@@ -168,7 +180,23 @@ def _steps(calls: DataFrame) -> DataFrame:
     return steps
 
 
-def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
+def _steps(calls: DataFrame, most_links: int) -> DataFrame:
+    """``conv, id, step``: 0 for calls that refer to none, else one more than the latest they refer to.
+
+    Conversations of up to ``most_links`` references are each ordered in one task,
+    larger ones by joins. Calls in or behind a circle of references get no row.
+    """
+    known = calls.select("conv", "id").where(F.col("id").isNotNull()).distinct()
+    wanted = calls.select("conv", "id", F.explode("needs").alias("need")).distinct()
+    links = cut_lineage(wanted.join(known.withColumnRenamed("id", "need"), ["conv", "need"], "left_semi"))
+    first = known.join(links, ["conv", "id"], "left_anti").withColumn("step", F.lit(0))
+    large = cut_lineage(links.groupBy("conv").count().where(F.col("count") > most_links).select("conv"))
+    schema = calls.select("conv", "id").schema.add("step", "integer")
+    ordered = links.join(large, "conv", "left_anti").groupBy("conv").applyInPandas(_order, schema).where("step > 0")
+    return first.unionByName(ordered).unionByName(_steps_by_round(links.join(large, "conv", "left_semi"), first))
+
+
+def link_tool_calls(messages: DataFrame, schemas: dict[str, dict], most_links: int = MOST_LINKS) -> DataFrame:
     """One row per tool call, per result without a call and per repeated result.
 
     ``messages`` has ``conv_id, turn, role, text``, the calls of a message as
@@ -203,7 +231,7 @@ def link_tool_calls(messages: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     joined = (
         calls.alias("c")
         .join(uses.alias("u"), same("u"), "left")
-        .join(_steps(calls).alias("s"), same("s"), "left")
+        .join(_steps(calls, most_links).alias("s"), same("s"), "left")
         .join(results.unionByName(unnamed).alias("r"), same("r"), "full")
     )
     is_call = F.col("c.position").isNotNull()
