@@ -149,10 +149,10 @@ def _check_arguments(name: str | None, arguments: str | None, schemas: dict[str,
     return canonical(value), errors, sorted(references(value))
 
 
-def _order(links: pd.DataFrame) -> pd.DataFrame:
+def _order(calls: list[str], needs: list[str]) -> list[dict]:
     """The steps of one conversation's calls; none for those in or behind a circle of references."""
     sorter = TopologicalSorter()
-    for call, need in zip(links["id"], links["need"]):
+    for call, need in zip(calls, needs):
         sorter.add(call, need)
     try:
         sorter.prepare()
@@ -160,10 +160,10 @@ def _order(links: pd.DataFrame) -> pd.DataFrame:
         pass  # the calls outside the circle can still be ordered
     found, step = [], 0
     while ready := sorter.get_ready():
-        found += [(links["conv"].iloc[0], call, step) for call in ready]
+        found += [{"id": call, "step": step} for call in ready]
         sorter.done(*ready)
         step += 1
-    return pd.DataFrame(found, columns=["conv", "id", "step"])
+    return found
 
 
 def _steps_by_round(waiting: DataFrame, done: DataFrame) -> DataFrame:
@@ -186,13 +186,21 @@ def _steps(calls: DataFrame, most_links: int) -> DataFrame:
     Conversations of up to ``most_links`` references are each ordered in one task,
     larger ones by joins. Calls in or behind a circle of references get no row.
     """
+
+    @F.pandas_udf("array<struct<id:string,step:int>>")
+    def ordered_calls(ids: pd.Series, needs: pd.Series) -> pd.Series:
+        return pd.Series([_order(*links) for links in zip(ids, needs)], dtype=object)
+
     known = calls.select("conv", "id").where(F.col("id").isNotNull()).distinct()
-    wanted = calls.select("conv", "id", F.explode("needs").alias("need")).distinct()
+    wanted = calls.where(F.col("id").isNotNull()).select("conv", "id", F.explode("needs").alias("need")).distinct()
     links = cut_lineage(wanted.join(known.withColumnRenamed("id", "need"), ["conv", "need"], "left_semi"))
     first = known.join(links, ["conv", "id"], "left_anti").withColumn("step", F.lit(0))
     large = cut_lineage(links.groupBy("conv").count().where(F.col("count") > most_links).select("conv"))
-    schema = calls.select("conv", "id").schema.add("step", "integer")
-    ordered = links.join(large, "conv", "left_anti").groupBy("conv").applyInPandas(_order, schema).where("step > 0")
+    # One array of references a conversation, as a group for each costs more than ordering it.
+    listed = links.join(large, "conv", "left_anti").groupBy("conv").agg(
+        F.collect_list("id").alias("ids"), F.collect_list("need").alias("needs")
+    )
+    ordered = listed.select("conv", F.inline(ordered_calls("ids", "needs"))).where("step > 0")
     return first.unionByName(ordered).unionByName(_steps_by_round(links.join(large, "conv", "left_semi"), first))
 
 
