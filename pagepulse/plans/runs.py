@@ -20,6 +20,7 @@ from pagepulse.operators import creators, history, keyed, lateness, merge, reten
 from pagepulse.operators.changes import table_changes
 from pagepulse.operators.filters import filter_bots, filter_time_range, filter_nonempty_stats
 from pagepulse.operators.frames import keep_message_frames, keep_valid_json, land_feed_frames
+from pagepulse.operators.inventory import field_inventory
 from pagepulse.operators.normalize import decode_payload, event_time_texts, normalize_events, normalize_records, read_event_values
 from pagepulse.operators.unusual import unusual_hours
 from pagepulse.operators.validate import (
@@ -361,6 +362,10 @@ def run_decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     return one_per_seq(decode_payload(raw_messages(spark, tables_dir).select("seq", "value")))
 
 
+def run_raw_field_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return field_inventory(raw_messages(spark, tables_dir))
+
+
 def run_normalize_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_records(raw_messages(spark, tables_dir))
 
