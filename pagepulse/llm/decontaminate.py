@@ -13,6 +13,8 @@ alike; rows that share an id but not their text are judged apart.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,7 +152,10 @@ def find_leaks(
         F.col("_items").alias("item_ids"),
     )
     kept = [F.col(f"_row.`{name}`") for name in documents.columns if name != into]
-    return ranged.select(*kept, leak.alias(into))
+    # A filter on ``into`` would be moved below the steps above, and work out all of them anew for each word.
+    # Filters stay above an observed table.
+    leaks = ranged.select(*kept, leak.alias(into))
+    return leaks.observe(f"searched_documents_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("documents"))
 
 
 def drop_leaking_documents(documents: DataFrame, items: DataFrame) -> DataFrame:

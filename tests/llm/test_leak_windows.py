@@ -6,6 +6,7 @@ import re
 import pytest
 
 from pagepulse.llm import decontaminate
+from pagepulse.sources.tables import read_table
 
 WIDTH = 10
 
@@ -74,3 +75,10 @@ def test_documents_are_read_once_for_all_lengths(spark, tables, tmp_path):
     found = decontaminate.find_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parquet") == 2  # the lookup, and the rows themselves
+
+
+def test_only_documents_without_passages_stay(spark, sf001):
+    documents, items = read_table(spark, sf001, "documents"), read_table(spark, sf001, "benchmark")
+    clean = {row.doc_id for row in decontaminate.find_leaks(documents, items).collect() if row.leak.n_hit == 0}
+    kept = [row.doc_id for row in decontaminate.drop_leaking_documents(documents, items).collect()]
+    assert sorted(kept) == sorted(clean) and 0 < len(kept) < documents.count()
