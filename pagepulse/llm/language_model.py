@@ -22,10 +22,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections import Counter
 from dataclasses import dataclass, field
 from functools import cached_property
-from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -44,12 +42,15 @@ from pagepulse.sources.tables import read_table
 ORDER = 3
 DISCOUNT = 0.75
 SHARD_ENTRIES = 4_000_000
-CHUNK_CHARS = 4_000_000
+CHUNK_BYTES = 4_000_000
 COUNTED_TOKENS = 6_000_000  # counted in one go before they are passed on
-KNOWN_WORDS = 1_000_000  # whose places a worker remembers
+KNOWN_WORDS = 1 << 21  # whose places a worker remembers, at most; a power of two
 HELD_OUT_REMAINDER = 2
 STEPS_PER_DIGIT = 4096  # of stored logarithms
-END = b""
+END = U64(0)  # no text ends without this mark
+LONG_WORD = 64  # bytes; longer words are hashed one by one
+LOW_BYTES = np.array([(1 << 8 * k) - 1 for k in range(9)], dtype=U64)
+IN_WORD = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
 
 def _file_system(path: str) -> tuple[FileSystem, str]:
@@ -205,9 +206,9 @@ class Level:
 
 
 class Chunk(NamedTuple):
-    """The tokens of several texts in a row, and how many each text has."""
+    """The hashes of the tokens of several texts in a row, and how many tokens each text has."""
 
-    tokens: list[bytes]
+    tokens: np.ndarray
     sizes: np.ndarray
 
     @property
@@ -215,25 +216,61 @@ class Chunk(NamedTuple):
         return np.cumsum(self.sizes) - self.sizes
 
 
-def _token_chunks(texts):
-    """The tokens of ``texts``, about ``CHUNK_CHARS`` characters at a time."""
-    tokens, sizes, chars = [], [], 0
-    for text in texts:
-        data = (text.as_py() or "").encode()
-        words = data.lower().split()  # bytes: only A-Z change, only ASCII white space splits
-        tokens += words
-        tokens.append(END)
-        sizes.append(len(words) + 1)
-        chars += len(data)
-        if chars > CHUNK_CHARS:
-            yield Chunk(tokens, np.array(sizes))
-            tokens, sizes, chars = [], [], 0
-    if sizes:
-        yield Chunk(tokens, np.array(sizes))
-
-
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), dtype=U64, count=len(words))
+def _mix(x: np.ndarray) -> np.ndarray:
+    """Each number as another one, in which every bit depends on all bits; different numbers stay different."""
+    x = (x ^ x >> U64(30)) * U64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> U64(27)) * U64(0x94D049BB133111EB)
+    return x ^ x >> U64(31)
+
+
+def _hashes(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each word in ``data``, which goes on for eight bytes after the last one."""
+    windows = np.ndarray((len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))  # the eight bytes from each byte on
+    hashes = _mix(sizes.astype(U64)) ^ windows[starts] & LOW_BYTES[np.minimum(sizes, 8)]
+    done, longer = 8, np.flatnonzero((sizes > 8) & (sizes <= LONG_WORD))
+    while len(longer):
+        more = windows[starts[longer] + done] & LOW_BYTES[np.minimum(sizes[longer] - done, 8)]
+        hashes[longer] = _mix(hashes[longer]) ^ more
+        done += 8
+        longer = longer[sizes[longer] > done]
+    for k in np.flatnonzero(sizes > LONG_WORD).tolist():
+        hashes[k] = xxhash.xxh64_intdigest(data[starts[k] : starts[k] + sizes[k]])
+    return _mix(hashes)
+
+
+def _tokens(data: bytes, bounds: np.ndarray) -> Chunk:
+    """The tokens of the texts that stand between ``bounds`` in ``data``."""
+    padded = np.frombuffer(data.lower() + bytes(8), dtype=np.uint8)  # bytes: only A-Z change
+    inside, edge = np.r_[False, IN_WORD[padded[:-8]], False], np.zeros(len(data) + 1, dtype=bool)
+    edge[bounds] = True
+    starts = np.flatnonzero(inside[1:-1] & (edge[:-1] | ~inside[:-2]))
+    ends = np.flatnonzero(inside[1:-1] & (edge[1:] | ~inside[2:])) + 1
+    sizes = np.diff(np.searchsorted(starts, bounds)) + 1
+    tokens, is_word = np.full(sizes.sum(), END), np.ones(sizes.sum(), dtype=bool)
+    is_word[np.cumsum(sizes) - 1] = False
+    tokens[is_word] = _hashes(padded, starts, ends - starts)
+    return Chunk(tokens, sizes)
+
+
+def _token_chunks(texts: pa.Array):
+    """The tokens of ``texts``, about ``CHUNK_BYTES`` at a time."""
+    texts = texts.fill_null("").cast(pa.large_binary())
+    _, offsets, data = texts.buffers()
+    first = 0
+    while first < len(texts):
+        bounds = np.frombuffer(offsets, dtype=np.int64)[texts.offset + first : texts.offset + len(texts) + 1]
+        count = max(int(np.searchsorted(bounds, bounds[0] + CHUNK_BYTES, side="right")) - 1, 1)
+        part = data.slice(bounds[0], bounds[count] - bounds[0]).to_pybytes() if data else b""
+        yield _tokens(part, bounds[: count + 1] - bounds[0])
+        first += count
+
+
+def _add_up(numbers: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``numbers``, in order, and the sum of ``n`` for each."""
+    order = np.argsort(numbers)
+    numbers, n = numbers[order], n[order]
+    first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
+    return numbers[first], np.add.reduceat(n, first, dtype=np.int64)
 
 
 class NgramModel:
@@ -241,10 +278,10 @@ class NgramModel:
 
     def __init__(self, levels: list[Level]):
         self.levels = levels
-        self.known: dict[bytes, int] = {}
+        self.known: tuple[np.ndarray, np.ndarray] | None = None
 
     def __getstate__(self):
-        return {**self.__dict__, "known": {}}
+        return {**self.__dict__, "known": None}
 
     @property
     def vocabulary(self) -> int:
@@ -254,19 +291,23 @@ class NgramModel:
     def training_tokens(self) -> int:
         return sum(self.levels[0].totals)
 
-    def places(self, tokens: list[bytes]) -> np.ndarray:
+    def places(self, tokens: np.ndarray) -> np.ndarray:
         """The places in level 1 of ``tokens``; -1 for unknown words."""
-        place = np.fromiter(map(self.known.get, tokens, repeat(-2)), dtype=np.int64, count=len(tokens))
-        missed = np.flatnonzero(place == -2)
+        if self.known is None:
+            # Each word has one slot, which holds the last word looked up there. No word is in a slot that is not its own.
+            self.known = np.zeros(KNOWN_WORDS, dtype=U64), np.zeros(KNOWN_WORDS, dtype=np.int64)
+            self.known[0][0] = 1
+        words, places = self.known
+        slot = (tokens & U64(KNOWN_WORDS - 1)).astype(np.int64)
+        place = places[slot]
+        missed = np.flatnonzero(words[slot] != tokens)
         if len(missed):
-            new = list({tokens[k] for k in missed.tolist()})
-            hashes = _hashes(new)
-            at, found = self.levels[0].search(np.zeros_like(hashes), hashes)
-            met = dict(zip(new, np.where(found, at, -1).tolist()))
-            place[missed] = [met[tokens[k]] for k in missed.tolist()]
-            if len(self.known) + len(met) > KNOWN_WORDS:
-                self.known.clear()
-            self.known.update(met)
+            new, which = np.unique(tokens[missed], return_inverse=True)
+            at, found = self.levels[0].search(np.zeros_like(new), new)
+            at = np.where(found, at, -1)
+            place[missed] = at[which]
+            slot = slot[missed]
+            words[slot], places[slot] = tokens[missed], place[missed]
         return place
 
     def contexts(self, places: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
@@ -354,14 +395,16 @@ def _rows(numbers: np.ndarray, counts: np.ndarray):
 
 
 def _count_words(batches):
-    counts: Counter[bytes] = Counter()
+    held, size = [], 0
     for batch in batches:
         for chunk in _token_chunks(batch.column(0)):
-            counts.update(chunk.tokens)
-            if len(counts) > KNOWN_WORDS:
-                yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
-                counts.clear()
-    yield from _rows(_hashes(list(counts)), np.fromiter(counts.values(), dtype=np.int64))
+            held.append(np.unique(chunk.tokens, return_counts=True))
+            size += len(held[-1][0])
+            if size > COUNTED_TOKENS:
+                yield from _rows(*_add_up(*map(np.concatenate, zip(*held))))
+                held, size = [], 0
+    if held:
+        yield from _rows(*_add_up(*map(np.concatenate, zip(*held))))
 
 
 def _block(numbers: np.ndarray, counts: np.ndarray) -> bytes:
@@ -402,10 +445,8 @@ def _count_sequences(batches, model: NgramModel, ranges: Ranges):
 
 def _write_range(path: str, numbers: np.ndarray, n: np.ndarray) -> tuple[str, int, int]:
     """Add up the counts ``n`` of equal ``numbers``, write one range to a folder in ``path``, and return the folder, its size and total."""
-    order = np.argsort(numbers)
-    numbers, n = numbers[order], n[order]
-    first = np.flatnonzero(np.r_[True, numbers[1:] != numbers[:-1]])
-    numbers, sums = numbers[first], np.r_[0, np.cumsum(np.add.reduceat(n, first, dtype=np.int64))]
+    numbers, n = _add_up(numbers, n)
+    sums = np.r_[0, np.cumsum(n)]
     folder, coded = f"{path}/{TaskContext.get().partitionId()}", EliasFano.encode(numbers)
     for name in EliasFano.FIELDS:
         _save(f"{folder}/{name}.npy", getattr(coded, name))

@@ -64,3 +64,24 @@ def test_ranges_hold_very_large_places():
     assert ranges.find(context, word).tolist() == [0, 0, 0, 1, 2, 2, 3, 3]
     assert ranges.numbers(2, context[4:6], word[4:6]).tolist() == [2**33 + 1, 2**34]
     assert ranges.context_of(2, np.array([2**34 + 7], u64)).tolist() == [2**40 + 1]
+
+
+def test_tokens_of_whole_columns_are_those_of_each_text(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+
+    letters = "abcdefgh" * 9
+    # All made up for the test: every ASCII white space, texts that touch, and words of lengths around those hashed in one piece.
+    texts = [None, "", "a b", "c", "C\x0bc\x0cc\rc\tc\nc \x1fc\x85  c", "É é ☃", "A" * 8, " \n", "a\0 a", "a", "abcdefg" * 2 + "h"]
+    texts += [letters[:n] + last for n in (6, 7, 8, 14, 15, 16, 62, 63, 64, 65) for last in "xyX"]
+    expected = [[*(text or "").encode().lower().split(), b""] for text in texts]
+    distinct = len({token for tokens in expected for token in tokens})
+    for column in (pa.array(texts), pa.array(["x y", *texts, "z"]).slice(1, len(texts)), pa.array(texts, pa.large_string())):
+        for size in (1, 40, language_model.CHUNK_BYTES):
+            monkeypatch.setattr(language_model, "CHUNK_BYTES", size)
+            chunks = list(language_model._token_chunks(column))
+            assert np.concatenate([chunk.sizes for chunk in chunks]).tolist() == [len(tokens) for tokens in expected]
+            hashes = np.concatenate([chunk.tokens for chunk in chunks]).tolist()
+            pairs = set(zip((token for tokens in expected for token in tokens), hashes, strict=True))
+            assert len(pairs) == len(set(hashes)) == distinct
+    assert list(language_model._token_chunks(pa.array([], pa.string()))) == []
