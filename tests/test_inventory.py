@@ -38,3 +38,14 @@ def test_only_whole_objects_count(spark):
 
 def test_unpaired_surrogates_do_not_end_the_job(spark):
     assert len(inventory(spark, [json.dumps({"\ud800": 1, "b": 2})])) == 2
+
+
+def test_names_with_quotes_repeated_names_and_deep_values(spark):
+    found = inventory(spark, [
+        r'{"a\\\"b": "x\\", "c\"" : {"#{": "\"}"}, "d": {"e": 1}, "d": 2}',
+        '{"deep": ' + "[" * 3000 + "]" * 3000 + "}",
+    ])
+    assert found == {
+        (('a\\"b',), "string"): (1, 0, 0), (('c"',), "object"): (1, 0, 0), (('c"', "#{"), "string"): (1, 0, 0),
+        (("d",), "object"): (1, 0, 0), (("d", "e"), "number"): (1, 0, 0), (("deep",), "array"): (1, 1, 1),
+    }
